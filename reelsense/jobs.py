@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.functions.scalars import standin_review_class
+from reelsense.plans import classifier as C
 from reelsense.plans import quality, reports, warehouse
-from reelsense.sources.tables import Staged, staged_sources
+from reelsense.plans import vocabulary as V
+from reelsense.session import run_dir
+from reelsense.sources.tables import Staged, read_table, staged_sources, training_corpus
 
 
 def _standin_warehouse(staged: Staged) -> warehouse.Warehouse:
@@ -271,4 +274,113 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_gate(all_checks(s, wh), classes, quality.check_constraints(wh.tables()))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
+# ------------------------------------------------------------------- text and classifier
+
+def load_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return training_corpus(spark, folder)
+
+
+def label_examples(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The first ``n`` rows (by row_no) of each label: one distributed top-n per label."""
+    corpus = training_corpus(spark, folder)
+    parts = [corpus.where(F.col("sentiment") == label).orderBy("row_no").limit(n)
+             for label in (0, 1)]
+    return parts[0].unionByName(parts[1]).select("sentiment", "row_no", "text")
+
+
+def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return V.tokenized(read_table(spark, folder, "reviews"), "id", "content")
+
+
+def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return V.fit_vocabulary(training_corpus(spark, folder))
+
+
+def encode_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    vocab = V.fit_vocabulary(training_corpus(spark, folder))
+    toks = V.tokenized(read_table(spark, folder, "reviews"), "id", "content")
+    return V.encode(toks, "tokens", vocab, V.DEFAULT_VOCAB_SIZE).select("id", "ids")
+
+
+def pad_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return V.padded(encode_reviews(spark, folder), "ids").select("id", "padded")
+
+
+def training_examples(spark: SparkSession, folder: str) -> DataFrame:
+    corpus = training_corpus(spark, folder)
+    return C.training_examples(corpus, V.fit_vocabulary(corpus))
+
+
+def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
+    return C.train_valid_split(training_corpus(spark, folder)).select("row_no", "split")
+
+
+def _training_parts(spark: SparkSession, folder: str):
+    split = C.train_valid_split(training_corpus(spark, folder))
+    train_rows = split.where(F.col("split") == "train")
+    vocab = V.fit_vocabulary(train_rows)
+    examples = C.training_examples(split, vocab).join(split.select("row_no", "split"), "row_no")
+    train = examples.where(F.col("split") == "train").drop("split")
+    valid = examples.where(F.col("split") == "valid").drop("split")
+    return vocab, train, valid
+
+
+def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    clf = trained_classifier(spark, folder)
+    _, train, _ = _training_parts(spark, folder)
+    train = C.training_examples(train.select("row_no").join(training_corpus(spark, folder), "row_no"),
+                                clf.vocab, clf.vocab_size, clf.max_length)
+    return C.predict(clf.model, train).select(
+        "row_no", F.col("label").cast("int").alias("label"), "probability_negative", "prediction")
+
+
+def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    clf = trained_classifier(spark, folder)
+    _, train, valid = _training_parts(spark, folder)
+    return C.evaluate(clf.model, {"train": train, "valid": valid})
+
+
+def training_history(spark: SparkSession, folder: str) -> DataFrame:
+    _, train, valid = _training_parts(spark, folder)
+    return C.training_history(train, valid)
+
+
+def classifier_training(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Train on the training part, evaluate on both parts, save model with vocabulary.
+
+    Returns the evaluation; the model folder is ``out`` or a new folder under the
+    session's shared folder.
+    """
+    vocab, train, valid = _training_parts(spark, folder)
+    model = C.fit_classifier(train)
+    clf = C.SavedClassifier(model, vocab, V.DEFAULT_MAX_LENGTH, V.DEFAULT_VOCAB_SIZE)
+    path = out or run_dir(spark, "classifier")
+    history = C.training_history(train, valid)
+    C.save_classifier(clf, path, history)
+    _trained[_source_key(spark, folder)] = path
+    return C.evaluate(C.load_classifier(spark, path).model, {"train": train, "valid": valid})
+
+
+_trained: dict[str, str] = {}
+
+
+def _source_key(spark: SparkSession, folder: str) -> str:
+    return f"{spark.sparkContext.applicationId}:{folder.rstrip('/')}"
+
+
+def trained_classifier(spark: SparkSession, folder: str) -> C.SavedClassifier:
+    """The classifier trained on ``folder``'s corpus in this application, training it once."""
+    key = _source_key(spark, folder)
+    if key not in _trained:
+        classifier_training(spark, folder)
+    return C.load_classifier(spark, _trained[key])
+
+
+def review_classification(spark: SparkSession, folder: str) -> DataFrame:
+    clf = trained_classifier(spark, folder)
+    return C.classify_reviews(clf, read_table(spark, folder, "reviews"))
+
+
+__all__ = [n for n, v in list(globals().items())
+           if callable(v) and not n.startswith("_") and getattr(v, "__module__", None) == __name__
+           and n not in ("all_checks", "trained_classifier")]

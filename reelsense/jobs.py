@@ -8,15 +8,23 @@ use the trained classifier instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.functions.scalars import standin_review_class
 from reelsense.plans import classifier as C
+from reelsense.plans import external as E
+from reelsense.plans import profile as P
+from reelsense.plans import refresh as R
 from reelsense.plans import quality, reports, warehouse
 from reelsense.plans import vocabulary as V
+from reelsense.schemas import STAGING_BYTE_LIMITS
 from reelsense.session import run_dir
-from reelsense.sources.tables import Staged, read_table, staged_sources, training_corpus
+from reelsense.sources import raw
+from reelsense.sources.tables import (RAW_TABLES, Staged, read_table, staged_sources,
+                                     training_corpus)
 
 
 def _standin_warehouse(staged: Staged) -> warehouse.Warehouse:
@@ -381,6 +389,65 @@ def review_classification(spark: SparkSession, folder: str) -> DataFrame:
     return C.classify_reviews(clf, read_table(spark, folder, "reviews"))
 
 
+# -------------------------------------------------------------------- sources and files
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return P.profile_tables({name: read_table(spark, folder, name) for name in RAW_TABLES})
+
+
+def check_staging_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged_sources(spark, folder)
+    tables = {"movies": s.movies, "reviews": s.reviews, "credits": s.credits, "people": s.people}
+    parts = [P.staging_lengths(name, tables[name], limits)[0]
+             for name, limits in STAGING_BYTE_LIMITS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def preview_source_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return raw.preview_rows(staged_sources(spark, folder).credits, n)
+
+
+def fetch_source_files(spark: SparkSession, folder: str, dest: str | None = None,
+                       force: bool = False) -> DataFrame:
+    """Copy the folder's raw source files to ``dest`` (default: a new run folder)."""
+    dest = dest or run_dir(spark, "sources")
+    base = folder.rstrip("/")
+    manifest = spark.createDataFrame(
+        [(f"{base}/{name}.parquet", f"{dest}/{name}.parquet") for name in RAW_TABLES],
+        "url string, dest string")
+    return raw.fetch_files(manifest, force)
+
+
+# ------------------------------------------------------------------ scoring and refresh
+
+def score_with_external_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the latest version of every review with an exported sequence model.
+
+    The classifier trained on the folder's corpus is exported as a bag-of-ids ``.npz``
+    file and loaded back as an external model, scoring padded id sequences in batches.
+    """
+    clf = trained_classifier(spark, folder)
+    lr = clf.model.stages[-1]
+    path = f"{run_dir(spark, 'external')}/model.npz"
+    E.export_bag_of_ids(lr.coefficients.toArray(), float(lr.intercept), path)
+    latest = C.latest_versions(read_table(spark, folder, "reviews"))
+    enc = V.encode_texts(latest, "content", clf.vocab, clf.vocab_size, clf.max_length, out="_ids")
+    seqs = enc.select(F.col("id").alias("review_id"),
+                      V.pad_sequence(F.col("_ids"), clf.max_length).alias("padded"))
+    scored = E.score_sequences(seqs, "padded", E.bag_of_ids_model(path), clf.max_length)
+    return scored.select("review_id", "probability_positive", "probability_negative",
+                         "review_sentiment_class")
+
+
+def warehouse_refresh(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The whole job on the folder's sources; returns the written film fact."""
+    clf = trained_classifier(spark, folder)
+    raw_tables = {name: read_table(spark, folder, name)
+                  for name in ("movies", "reviews", "credits", "people")}
+    result = R.refresh(spark, raw_tables, clf, run or run_dir(spark, "warehouse"))
+    return result.warehouse.fact_film
+
+
 __all__ = [n for n, v in list(globals().items())
            if callable(v) and not n.startswith("_") and getattr(v, "__module__", None) == __name__
            and n not in ("all_checks", "trained_classifier")]

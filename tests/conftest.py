@@ -13,11 +13,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", conf={"spark.sql.shuffle.partitions": "8"})
-    session.sparkContext.setLogLevel("ERROR")
     # Tests run without a cluster, so they name their own checkpoint folder.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelsense-ckpt-"))
+    session = build_session("local[*]", conf={
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="reelsense-ckpt-")})
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 

@@ -21,7 +21,7 @@ from reelsense.plans import refresh as R
 from reelsense.plans import quality, reports, warehouse
 from reelsense.plans import vocabulary as V
 from reelsense.schemas import STAGING_BYTE_LIMITS
-from reelsense.session import run_dir
+from reelsense.session import run_dir, shared_dir
 from reelsense.sources import raw
 from reelsense.sources.tables import (RAW_TABLES, Staged, read_table, staged_sources,
                                      training_corpus)
@@ -323,21 +323,31 @@ def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
     return C.train_valid_split(training_corpus(spark, folder)).select("row_no", "split")
 
 
+_examples: dict[str, tuple] = {}
+
+
 def _training_parts(spark: SparkSession, folder: str):
-    split = C.train_valid_split(training_corpus(spark, folder))
-    train_rows = split.where(F.col("split") == "train")
-    vocab = V.fit_vocabulary(train_rows)
-    examples = C.training_examples(split, vocab).join(split.select("row_no", "split"), "row_no")
-    train = examples.where(F.col("split") == "train").drop("split")
-    valid = examples.where(F.col("split") == "valid").drop("split")
-    return vocab, train, valid
+    """Vocabulary and the train / valid examples of the folder's corpus, built once.
+
+    The padded examples are checkpointed to the shared folder: every training pass and
+    every evaluation reads them instead of re-tokenizing the corpus, and a lost executor
+    recomputes nothing upstream of the checkpoint.
+    """
+    key = _source_key(spark, folder)
+    if key not in _examples:
+        shared_dir(spark)
+        split = C.train_valid_split(training_corpus(spark, folder))
+        vocab = V.fit_vocabulary(split.where(F.col("split") == "train")).checkpoint()
+        examples = C.training_examples(split, vocab, key_cols=["row_no", "split"]).checkpoint()
+        train = examples.where(F.col("split") == "train").drop("split")
+        valid = examples.where(F.col("split") == "valid").drop("split")
+        _examples[key] = (vocab, train, valid)
+    return _examples[key]
 
 
 def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     clf = trained_classifier(spark, folder)
     _, train, _ = _training_parts(spark, folder)
-    train = C.training_examples(train.select("row_no").join(training_corpus(spark, folder), "row_no"),
-                                clf.vocab, clf.vocab_size, clf.max_length)
     return C.predict(clf.model, train).select(
         "row_no", F.col("label").cast("int").alias("label"), "probability_negative", "prediction")
 

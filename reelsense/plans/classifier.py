@@ -45,10 +45,15 @@ def train_valid_split(corpus: DataFrame, key: str = "row_no", train_size: float
 # ------------------------------------------------------------------------------- features
 
 def training_examples(corpus: DataFrame, vocab: DataFrame, vocab_size: int = V.DEFAULT_VOCAB_SIZE,
-                      max_length: int = V.DEFAULT_MAX_LENGTH, key: str = "row_no") -> DataFrame:
-    """``(key, features, label)``: padded id sequence and the label as a double."""
+                      max_length: int = V.DEFAULT_MAX_LENGTH, key: str = "row_no",
+                      key_cols: list[str] | None = None) -> DataFrame:
+    """``(key, features, label)``: padded id sequence and the label as a double.
+
+    ``key_cols`` replaces ``key`` when more columns should be carried along.
+    """
     enc = V.encode_texts(corpus, "text", vocab, vocab_size, max_length, out="_ids")
-    return enc.select(F.col(key), V.pad_sequence(F.col("_ids"), max_length).alias("features"),
+    return enc.select(*[F.col(c) for c in (key_cols or [key])],
+                      V.pad_sequence(F.col("_ids"), max_length).alias("features"),
                       F.col("sentiment").cast("double").alias("label"))
 
 

@@ -359,8 +359,9 @@ def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
-    _, train, valid = _training_parts(spark, folder)
-    return C.training_history(train, valid)
+    """The training curve stored with the classifier trained on the folder's corpus."""
+    trained_classifier(spark, folder)
+    return spark.read.parquet(f"{_trained[_source_key(spark, folder)]}/history")
 
 
 def classifier_training(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -370,10 +371,9 @@ def classifier_training(spark: SparkSession, folder: str, out: str | None = None
     session's shared folder.
     """
     vocab, train, valid = _training_parts(spark, folder)
-    model = C.fit_classifier(train)
+    model, history = C.fit_with_history(train, valid)
     clf = C.SavedClassifier(model, vocab, V.DEFAULT_MAX_LENGTH, V.DEFAULT_VOCAB_SIZE)
     path = out or run_dir(spark, "classifier")
-    history = C.training_history(train, valid)
     C.save_classifier(clf, path, history)
     _trained[_source_key(spark, folder)] = path
     return C.evaluate(C.load_classifier(spark, path).model, {"train": train, "valid": valid})

@@ -104,18 +104,29 @@ def evaluate(model: PipelineModel, parts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def training_history(train: DataFrame, valid: DataFrame, vocab_size: int = V.DEFAULT_VOCAB_SIZE,
-                     passes: int = DEFAULT_PASSES, reg: float = 0.01) -> DataFrame:
-    """Accuracy and loss on both parts after each pass: one refit per pass count."""
+def fit_with_history(train: DataFrame, valid: DataFrame, vocab_size: int = V.DEFAULT_VOCAB_SIZE,
+                     passes: int = DEFAULT_PASSES, reg: float = 0.01) -> tuple[PipelineModel, DataFrame]:
+    """The model after ``passes`` passes, and accuracy and loss on both parts after each pass.
+
+    L-BFGS is deterministic, so the model after ``k`` passes is the fit with ``maxIter=k``;
+    the last of those fits is the returned model.
+    """
     spark = train.sparkSession
-    rows = []
+    rows, model = [], None
     for k in range(1, passes + 1):
         model = fit_classifier(train, vocab_size, k, reg)
         ev = {r["split"]: r for r in evaluate(model, {"train": train, "valid": valid}).collect()}
         rows.append((k, ev["train"]["accuracy"], ev["train"]["loss"],
                      ev["valid"]["accuracy"], ev["valid"]["loss"]))
-    return spark.createDataFrame(rows, "pass_no int, train_accuracy double, train_loss double, "
-                                       "valid_accuracy double, valid_loss double")
+    history = spark.createDataFrame(rows, "pass_no int, train_accuracy double, train_loss double, "
+                                          "valid_accuracy double, valid_loss double")
+    return model, history
+
+
+def training_history(train: DataFrame, valid: DataFrame, vocab_size: int = V.DEFAULT_VOCAB_SIZE,
+                     passes: int = DEFAULT_PASSES, reg: float = 0.01) -> DataFrame:
+    """Accuracy and loss on both parts after each pass: one refit per pass count."""
+    return fit_with_history(train, valid, vocab_size, passes, reg)[1]
 
 
 # -------------------------------------------------------------------------------- storage

@@ -27,7 +27,7 @@ def load(name: str) -> str:
     """The full SQL text of one job, with the shared definitions it uses inlined as CTEs."""
     lines = _read(name).splitlines()
     uses = [l for l in lines if l.startswith(USES_MARK)]
-    body = "\n".join(l for l in lines if not l.startswith(USES_MARK)).strip()
+    body = "\n".join(l for l in lines if not l.startswith("--")).strip()
     if not uses:
         return body
     ctes = []

@@ -277,7 +277,14 @@ def all_checks(s: Staged, wh: warehouse.Warehouse) -> list[quality.CheckResult]:
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    s, wh = _checks(spark, folder)
+    """Every check over one written build: staging and warehouse tables are written once
+    under a run folder and reread, so the thirteen checks scan stored tables instead of
+    each rebuilding the star schema (the cast fact above all)."""
+    run = run_dir(spark, "checked-warehouse")
+    raw_tables = {name: read_table(spark, folder, name)
+                  for name in ("movies", "reviews", "credits", "people")}
+    s = Staged(**R.stage_all(raw_tables, f"{run}/staging"))
+    wh = warehouse.write_warehouse(_standin_warehouse(s), f"{run}/warehouse")
     classes = quality.check_class_domain(quality.sentiment_classes(wh.fact_film, wh.fact_cast))
     return quality.quality_gate(all_checks(s, wh), classes, quality.check_constraints(wh.tables()))
 

@@ -64,3 +64,33 @@ def make_encoder(words: list[str], word_ids: list[int]):
                                         mask=tokens.is_null())
 
     return encode
+
+
+def make_decoder(words: list[str], word_ids: list[int]):
+    """An Arrow-batched column function mapping id arrays back to word arrays.
+
+    The inverse of ``make_encoder`` for inspection: padding ids are dropped, the
+    out-of-vocabulary id becomes ``<oov>``, and an id without a vocabulary row gives NULL.
+    The vocabulary travels with the function, bounded as for the encoder.
+    """
+    size = max(word_ids, default=OOV_ID) + 1
+    table = np.full(size, None, dtype=object)
+    table[np.asarray(word_ids, dtype=np.int64)] = words
+    table[OOV_ID] = OOV_TOKEN
+
+    @F.arrow_udf("array<string>")
+    def decode(ids: pa.Array) -> pa.Array:
+        if isinstance(ids, pa.ChunkedArray):
+            ids = ids.combine_chunks()
+        flat = pc.list_flatten(ids).to_numpy(zero_copy_only=False).astype(np.int64)
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        keep = flat != PAD_ID
+        inside = (flat >= 0) & (flat < size)
+        mapped = np.where(inside, table[np.clip(flat, 0, size - 1)], None)[keep]
+        rows = np.repeat(np.arange(len(ids)), lengths)[keep]
+        counts = np.bincount(rows, minlength=len(ids))
+        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()),
+                                        pa.array(mapped, type=pa.string()), mask=ids.is_null())
+
+    return decode

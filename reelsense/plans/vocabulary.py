@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsense.functions.text import (OOV_ID, OOV_TOKEN, last_tokens, make_encoder,
-                                      pad_sequence, tokenize)
+from reelsense.functions.text import (OOV_ID, OOV_TOKEN, last_tokens, make_decoder,
+                                      make_encoder, pad_sequence, tokenize)
 
 DEFAULT_VOCAB_SIZE = 10_000
 DEFAULT_MAX_LENGTH = 500
@@ -65,6 +65,13 @@ def encode(df: DataFrame, tokens: str, vocab: DataFrame, vocab_size: int,
     return df.withColumn(out, encoder(F.col(tokens)))
 
 
+def decode(df: DataFrame, ids: str, vocab: DataFrame, vocab_size: int,
+           out: str = "words") -> DataFrame:
+    """Add ``out``: the words of an id sequence, padding dropped, for inspecting encodings."""
+    words, word_ids = vocabulary_lists(vocab, vocab_size)
+    return df.withColumn(out, make_decoder(words, word_ids)(F.col(ids)))
+
+
 def encode_texts(df: DataFrame, text: str, vocab: DataFrame, vocab_size: int,
                  max_length: int | None = None, out: str = "ids") -> DataFrame:
     """Tokenize ``text`` and encode it; with ``max_length``, only the last tokens that a

@@ -189,3 +189,17 @@ def fetch_files(manifest: DataFrame, force: bool = False) -> DataFrame:
     """
     tasks = _one_per_task(manifest.select("url", "dest"), "url")
     return tasks.mapInPandas(_fetch_partition(force), COPY_REPORT_SCHEMA)
+
+
+def read_zipped_csv(spark: SparkSession, archive: str, member: str, staging_folder: str) -> DataFrame:
+    """The labelled corpus from the CSV member ``member`` of the ZIP file ``archive``.
+
+    The archive is extracted to ``staging_folder`` by one task (members streamed), then the
+    member is read as ``read_training_csv`` reads it: with its header, quoted multi-line
+    fields kept, malformed lines skipped.
+    """
+    report = unzip_archives(spark, archive, staging_folder).where(F.col("member") == member)
+    paths = [r["dest"] for r in report.select("dest").collect()]
+    if not paths:
+        raise FileNotFoundError(f"{archive} has no member {member}")
+    return read_training_csv(spark, paths)

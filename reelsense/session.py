@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution with skew-join splitting,
-# UTC wall-clock times, Arrow transfer for the few Python stages.
+# UTC wall-clock times, Arrow transfer for the few Python stages, and streaming state kept
+# in RocksDB (on local disk, checkpointed) rather than on the executor heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from reelsense.functions.scalars import standin_review_class
 from reelsense.plans import classifier as C
 from reelsense.plans import warehouse
-from reelsense.session import run_dir
+from reelsense.session import run_dir, shared_dir
 from reelsense.sources import staging as S
 from reelsense.sources.tables import read_table
 
@@ -78,8 +78,17 @@ def write_review_facts_batch(batch: DataFrame, batch_id: int, films: DataFrame,
     _write_batch(fact, f"{out}/fact_film", batch_id)
 
 
+def _static(df: DataFrame) -> DataFrame:
+    """A static side of a stream, computed once per start and checkpointed to the shared
+    folder, so micro-batches read it instead of re-deriving it from its sources."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_review_facts(stream: DataFrame, films: DataFrame, out: str, scores=standin_review_class) -> None:
     """Append arriving reviews to ``out/dim_reviews`` and ``out/fact_film``."""
+    films = _static(films)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_review_facts_batch(batch, batch_id, films, out, scores)
     _run(stream.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
@@ -109,7 +118,7 @@ def run_film_sentiment(stream: DataFrame, films: DataFrame, out: str, scores=sta
     """Keep per-title sums in state; each batch writes the titles it changed."""
     revs = warehouse.dim_reviews(S.stage_reviews(stream)).where(F.col("film_id").isNotNull())
     weighted = (revs.withColumn("cls", scores(F.col("review_id")))
-                .join(title_weights(films), "film_id")
+                .join(_static(title_weights(films)), "film_id")
                 .select("title", (F.col("cls") * F.col("weight")).alias("v")))
     sums = weighted.groupBy("title").agg(F.sum("v").cast("bigint").alias("sentiment"))
 

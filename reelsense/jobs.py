@@ -172,9 +172,22 @@ def best_film(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
-    films = film_sentiment_normalized(spark, folder)
+    """All report sections from one pass over the reviews.
+
+    Per-film totals (one row per film) and per-title scores are checkpointed once; the
+    rankings, the score maxima, the cast sums and the yearly sums all read them instead of
+    each re-aggregating the review table.
+    """
+    wh = _standin_warehouse(staged_sources(spark, folder))
+    shared_dir(spark)
+    totals = reports.film_totals(wh.dim_films, _scored(wh)).checkpoint()
+    films = reports.normalize_sentiment(
+        reports.film_sentiment(wh.dim_films, None, totals=totals)).checkpoint()
+    cast = reports.normalize_sentiment(
+        reports.cast_sentiment(wh.dim_cast, wh.dim_films, None, totals=totals))
+    years = reports.year_sentiment(wh.dim_films, None, totals=totals)
     return reports.report_sections(reports.top_films(films), reports.worst_films(films),
-                                   top_cast(spark, folder), year_sentiment(spark, folder))
+                                   reports.top_cast(cast), years)
 
 
 # ------------------------------------------------------------------------------- checks

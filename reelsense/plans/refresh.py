@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reelsense.functions.scalars import report_epoch, report_title_date
 from reelsense.plans import classifier as C
 from reelsense.plans import quality, reports, warehouse
+from reelsense.session import shared_dir
 from reelsense.sources import staging as S
 
 REPORT_SECTIONS = ("top_films", "worst_films", "top_cast", "years")
@@ -55,11 +56,16 @@ def publish_report(spark: SparkSession, wh: warehouse.Warehouse, folder: str,
     Sections (top_films, worst_films, top_cast, years) each become one dataset, with the
     title (dated ``run_ts``, naming the best film) and the density series beside them.
     """
+    shared_dir(spark)
     ts = spark.range(1).select(F.lit(run_ts).cast("timestamp").alias("ts"))
     epoch = ts.select(report_epoch(F.col("ts"))).first()[0]
     out = f"{folder}/sentiment-{epoch}"
-    films = reports.normalize_sentiment(reports.film_sentiment_from_facts(wh.fact_film, wh.dim_films))
-    cast = reports.normalize_sentiment(reports.cast_sentiment_from_facts(wh.fact_cast, wh.dim_cast))
+    # Per-title and per-name scores are read by several sections (rankings, maxima, best
+    # film, density); checkpointing them keeps the facts to one scan each.
+    films = reports.normalize_sentiment(
+        reports.film_sentiment_from_facts(wh.fact_film, wh.dim_films)).checkpoint()
+    cast = reports.normalize_sentiment(
+        reports.cast_sentiment_from_facts(wh.fact_cast, wh.dim_cast)).checkpoint()
     years = reports.year_sentiment_from_facts(wh.fact_film, wh.dim_dates)
     sections = reports.report_sections(reports.top_films(films), reports.worst_films(films),
                                        reports.top_cast(cast), years)

@@ -39,37 +39,47 @@ def film_totals(films: DataFrame, scored: DataFrame) -> DataFrame:
     return s.join(n, "film_id").withColumn("w", F.col("n") * F.col("s"))
 
 
-def film_sentiment(films: DataFrame, scored: DataFrame) -> DataFrame:
-    """Class sum per title over film fact x ``dim_films`` (titles compare exactly)."""
-    totals = film_totals(films, scored).select("film_id", "w")
+def _totals(films: DataFrame, scored: DataFrame | None, totals: DataFrame | None) -> DataFrame:
+    return film_totals(films, scored) if totals is None else totals
+
+
+def film_sentiment(films: DataFrame, scored: DataFrame | None,
+                   totals: DataFrame | None = None) -> DataFrame:
+    """Class sum per title over film fact x ``dim_films`` (titles compare exactly).
+
+    ``totals`` (from ``film_totals``) replaces ``scored`` when it is already computed.
+    """
+    totals = _totals(films, scored, totals).select("film_id", "w")
     return (films.select("film_id", "title").join(totals, "film_id")
             .groupBy("title").agg(F.sum("w").cast("bigint").alias("sentiment")))
 
 
-def year_sentiment(films: DataFrame, scored: DataFrame) -> DataFrame:
+def year_sentiment(films: DataFrame, scored: DataFrame | None,
+                   totals: DataFrame | None = None) -> DataFrame:
     """Class sum per film release year; years without fact rows are absent."""
-    totals = film_totals(films, scored).select("film_id", "s")
+    totals = _totals(films, scored, totals).select("film_id", "s")
     return (films.select("film_id", F.year("date_id").alias("year")).join(totals, "film_id")
             .groupBy("year").agg(F.sum("s").cast("bigint").alias("sentiment")))
 
 
-def cast_totals(cast: DataFrame, films: DataFrame, scored: DataFrame) -> DataFrame:
+def cast_totals(cast: DataFrame, films: DataFrame, scored: DataFrame | None,
+                totals: DataFrame | None = None) -> DataFrame:
     """Per person with cast-fact rows: ``p`` (their cast-fact class sum), ``credits``, name."""
-    totals = film_totals(films, scored).select("film_id", "w")
+    totals = _totals(films, scored, totals).select("film_id", "w")
     p = (cast.select("cast_id", "film_id").join(totals, "film_id")
          .groupBy("cast_id").agg(F.sum("w").cast("bigint").alias("p")))
     credits = cast.groupBy("cast_id", "full_name").agg(F.count(F.lit(1)).alias("credits"))
     return p.join(credits, "cast_id")
 
 
-def cast_sentiment(cast: DataFrame, films: DataFrame, scored: DataFrame,
-                   weighted: bool = True) -> DataFrame:
+def cast_sentiment(cast: DataFrame, films: DataFrame, scored: DataFrame | None,
+                   weighted: bool = True, totals: DataFrame | None = None) -> DataFrame:
     """Class sum per full name over cast fact x ``dim_cast`` joined on ``cast_id``.
 
     The key join repeats each person's sum once per acting credit (``weighted``); with
     ``weighted=False`` every cast-fact row counts once.
     """
-    t = cast_totals(cast, films, scored)
+    t = cast_totals(cast, films, scored, totals)
     value = F.col("p") * F.col("credits") if weighted else F.col("p")
     return t.groupBy("full_name").agg(F.sum(value).cast("bigint").alias("sentiment"))
 

@@ -90,9 +90,17 @@ def _file_paths(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path")
 
 
-def _one_per_task(df: DataFrame, key: str) -> DataFrame:
+def one_per_task(df: DataFrame) -> DataFrame:
+    """``df`` spread so that each partition (task) holds exactly one row.
+
+    Meant for file lists, which are small: rows are numbered and placed by their number
+    with an identity partitioner. Hash or round-robin repartitioning could put two files
+    in one task and none in another.
+    """
     n = max(df.count(), 1)
-    return df.repartition(n, key)
+    placed = (df.rdd.zipWithIndex().map(lambda row_index: (row_index[1], row_index[0]))
+              .partitionBy(n, lambda index: index).values())
+    return df.sparkSession.createDataFrame(placed, df.schema)
 
 
 def _unzip_partition(dest_folder: str, chunk: int = _CHUNK):
@@ -136,7 +144,7 @@ def unzip_archives(spark: SparkSession, path: str, dest_folder: str) -> DataFram
     One archive per task; members stream from the archive to the destination. Returns one
     row per member written (archive, member, dest, bytes).
     """
-    paths = _one_per_task(_file_paths(spark, path), "path")
+    paths = one_per_task(_file_paths(spark, path))
     return paths.mapInPandas(_unzip_partition(dest_folder), UNZIP_REPORT_SCHEMA)
 
 
@@ -187,7 +195,7 @@ def fetch_files(manifest: DataFrame, force: bool = False) -> DataFrame:
     A destination that already exists is skipped unless ``force``. Returns one row per
     file: (url, dest, bytes, status) with status ``copied`` or ``skipped``.
     """
-    tasks = _one_per_task(manifest.select("url", "dest"), "url")
+    tasks = one_per_task(manifest.select("url", "dest"))
     return tasks.mapInPandas(_fetch_partition(force), COPY_REPORT_SCHEMA)
 
 

@@ -66,3 +66,9 @@ def test_decode_drops_padding_and_marks_unknown_ids(spark):
                                "k int, ids array<int>")
     got = {r["k"]: r["words"] for r in V.decode(df, "ids", vocab, 10).collect()}
     assert got == {1: ["the", "film", OOV_TOKEN], 2: [], 3: None, 4: ["film", None]}
+
+
+def test_one_file_per_task(spark):
+    files = spark.createDataFrame([(f"file-{i}",) for i in range(23)], "path string").repartition(5)
+    sizes = raw.one_per_task(files).rdd.glom().map(len).collect()
+    assert sizes == [1] * 23

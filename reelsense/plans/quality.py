@@ -56,14 +56,23 @@ def _count(df: DataFrame, col: str | None = None) -> Column:
 
 # -------------------------------------------------------------------- pipeline gates
 
+def check_no_missing_ids(expected_ids: DataFrame, actual_ids: DataFrame,
+                         name: str = "check_no_missing_ids") -> CheckResult:
+    """Every distinct row of ``expected_ids`` is a row of ``actual_ids``; extra rows are
+    allowed and NULL equals NULL. Both sides may come from any query (``spark.sql``, a
+    table, a JDBC read) and must have the same columns. ``offending`` lists missing rows.
+    """
+    spark = expected_ids.sparkSession
+    ref = expected_ids.distinct()
+    missing = missing_values(ref, actual_ids)
+    expected = _count(ref)
+    return CheckResult(name, _summary(spark, name, expected, expected - _count(missing)), missing)
+
+
 def check_reviews_in_film_fact(dim_reviews: DataFrame, fact_film: DataFrame) -> CheckResult:
     """Every distinct review id of ``dim_reviews`` occurs in the film fact (NULL = NULL)."""
-    spark = dim_reviews.sparkSession
-    ref = dim_reviews.select("review_id").distinct()
-    missing = missing_values(ref, fact_film.select("review_id"))
-    expected = _count(ref)
-    summary = _summary(spark, "check_reviews_in_film_fact", expected, expected - _count(missing))
-    return CheckResult("check_reviews_in_film_fact", summary, missing)
+    return check_no_missing_ids(dim_reviews.select("review_id"), fact_film.select("review_id"),
+                                "check_reviews_in_film_fact")
 
 
 def check_cast_in_cast_fact(dim_cast: DataFrame, dim_reviews: DataFrame,

@@ -93,3 +93,17 @@ def test_apply_review_classes_keeps_rows(spark):
     assert got == [("", 0), ("a", 1), ("a", 1), ("b", 0)]
     with pytest.raises(W.RepeatedKeyError):
         W.require_unique_keys(updates.unionByName(updates))
+
+
+def test_check_no_missing_ids_from_queries(spark):
+    from reelsense.plans.quality import check_no_missing_ids
+
+    spark.createDataFrame([(1,), (2,), (None,), (2,)], "k int").createOrReplaceTempView("expected_ids")
+    spark.createDataFrame([(1,), (None,), (7,)], "k int").createOrReplaceTempView("actual_ids")
+    result = check_no_missing_ids(spark.sql("SELECT k FROM expected_ids"),
+                                  spark.sql("SELECT k FROM actual_ids"))
+    row = result.summary.first()
+    assert (row["expected"], row["actual"], row["passed"]) == (3, 2, False)
+    assert [r[0] for r in result.offending.collect()] == [2]
+    ok = check_no_missing_ids(spark.sql("SELECT k FROM actual_ids"), spark.sql("SELECT k FROM actual_ids"))
+    assert ok.verdict()

@@ -192,83 +192,83 @@ def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------- checks
 
-def _checks(spark: SparkSession, folder: str):
+def _standin_build(spark: SparkSession, folder: str):
     s = staged_sources(spark, folder)
     return s, _standin_warehouse(s)
 
 
 def missing_review_ids(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.missing_review_ids(wh.dim_reviews, wh.fact_film)
 
 
 def sentiment_classes(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.sentiment_classes(wh.fact_film, wh.fact_cast)
 
 
 def check_reviews_in_film_fact(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.check_reviews_in_film_fact(wh.dim_reviews, wh.fact_film).summary
 
 
 def check_cast_in_cast_fact(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.check_cast_in_cast_fact(wh.dim_cast, wh.dim_reviews, wh.fact_cast).summary
 
 
 def check_date_count(spark: SparkSession, folder: str) -> DataFrame:
-    s, wh = _checks(spark, folder)
+    s, wh = _standin_build(spark, folder)
     return quality.check_date_count(s.movies, wh.dim_dates).summary
 
 
 def check_film_count(spark: SparkSession, folder: str) -> DataFrame:
-    s, wh = _checks(spark, folder)
+    s, wh = _standin_build(spark, folder)
     return quality.check_film_count(s.movies, wh.dim_films).summary
 
 
 def check_review_count(spark: SparkSession, folder: str) -> DataFrame:
-    s, wh = _checks(spark, folder)
+    s, wh = _standin_build(spark, folder)
     return quality.check_review_count(s.reviews, wh.dim_reviews).summary
 
 
 def check_cast_count(spark: SparkSession, folder: str) -> DataFrame:
-    s, wh = _checks(spark, folder)
+    s, wh = _standin_build(spark, folder)
     return quality.check_cast_count(s.credits, s.people, s.movies, wh.dim_cast).summary
 
 
 def check_film_fact_count(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.check_film_fact_count(wh.dim_films, wh.dim_reviews, wh.fact_film).summary
 
 
 def check_cast_fact_count(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.check_cast_fact_count(wh.dim_cast, wh.dim_reviews, wh.fact_cast).summary
 
 
 def check_films_in_facts(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.check_films_in_facts(wh.dim_films, wh.dim_reviews, wh.fact_film).summary
 
 
 def check_reviews_in_facts(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.check_reviews_in_facts(wh.dim_reviews, wh.fact_film).summary
 
 
 def check_cast_in_facts(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.check_cast_in_facts(wh.dim_cast, wh.dim_reviews, wh.fact_cast).summary
 
 
 def check_class_domain(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.check_class_domain(quality.sentiment_classes(wh.fact_film, wh.fact_cast))
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = _checks(spark, folder)
+    _, wh = _standin_build(spark, folder)
     return quality.check_constraints(wh.tables()).summary
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsense.functions.scalars import DEFAULT_SCALE, scale_score
+from reelsense.operators.joins import salted_join
 
 CLASS = "review_sentiment_class"
 
@@ -66,7 +67,7 @@ def cast_totals(cast: DataFrame, films: DataFrame, scored: DataFrame | None,
                 totals: DataFrame | None = None) -> DataFrame:
     """Per person with cast-fact rows: ``p`` (their cast-fact class sum), ``credits``, name."""
     totals = _totals(films, scored, totals).select("film_id", "w")
-    p = (cast.select("cast_id", "film_id").join(totals, "film_id")
+    p = (salted_join(cast.select("cast_id", "film_id"), totals, "film_id")
          .groupBy("cast_id").agg(F.sum("w").cast("bigint").alias("p")))
     credits = cast.groupBy("cast_id", "full_name").agg(F.count(F.lit(1)).alias("credits"))
     return p.join(credits, "cast_id")

@@ -36,14 +36,15 @@ def dim_films(movies: DataFrame) -> DataFrame:
 def acting_credits(credits: DataFrame, people: DataFrame, movies: DataFrame) -> DataFrame:
     """Credit x person x dated film combinations for acting credits.
 
-    Credits are concentrated on a few people, so the person join splits hot ``nconst``
-    keys. The film side joins on the external title key ``id_imdb``.
+    Credits are concentrated on a few people and a few titles, so both joins split hot
+    keys: ``nconst`` for the person join and ``tconst`` for the film join, which matches the
+    external title key ``id_imdb``.
     """
     acting = credits.where(F.col("category").isin(*ACTING_CATEGORIES)).select("tconst", "nconst")
     named = salted_join(acting, people.select("nconst", "primaryname"), "nconst")
     dated = movies.where(F.col("release_date").isNotNull()).select(
         F.col("id_imdb").alias("tconst"), F.col("id"))
-    return named.join(dated, "tconst")
+    return salted_join(named, dated, "tconst")
 
 
 def dim_cast(credits: DataFrame, people: DataFrame, movies: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from reelsense.llm.text_arrays import chunks
 
 LETTER, NUMBER, SPACE, OTHER = 0, 1, 2, 3
-MAX_CACHED_PIECES = 400_000
+MAX_CACHED_PIECES = 250_000
 NO_PAIR = np.int64(1 << 62)
 
 # Code points that Unicode lists as white space.
@@ -268,43 +268,33 @@ def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
 
-ENCODED = StructType([
-    StructField("n_tokens", LongType()),
-    StructField("ids", StringType()),
-    StructField("decoded", StringType()),
-])
-
-
-def encode_texts(spark: SparkSession, texts: pd.Series | str, spec: str, digests: bool = False):
-    """A column of (n_tokens, ids, decoded) for a text column.
-
-    ``ids`` are decimal and joined by one blank; ``decoded`` is their text. With ``digests``
-    both are given as SHA-256 in lower-case hex. A null text counts as empty: no tokens.
-    """
-    shared = spark.sparkContext.broadcast(spec)
-
-    @F.pandas_udf(ENCODED)
-    def encode(column: pd.Series) -> pd.DataFrame:
-        encoder = cached_encoder(shared.value)
-        rows = []
-        for _, held in chunks(column):
-            for pieces in encoder.encode_batch(held):
-                ids = [i for piece in pieces for i in piece]
-                row = " ".join(map(str, ids)), encoder.decode(ids)
-                rows.append((len(ids), *(map(_sha256, row) if digests else row)))
-        return pd.DataFrame(rows, columns=ENCODED.names)
-
-    return encode(texts)
-
-
 def encode_documents(spark: SparkSession, docs: DataFrame, spec: str, id_col: str = "doc_id",
                      text_col: str = "text", digests: bool = False) -> DataFrame:
-    """One row per document: its id, token count, ids and decoded text (or their digests).
+    """One row per document: id, ``n_tokens``, ``ids`` and the ``decoded`` text.
 
-    Every whole text is encoded; null and empty texts have no tokens. Repeated rows stay
-    repeated, an empty table gives an empty result, and other columns are not read.
+    ``ids`` are decimal and joined by one blank. With ``digests``, ``ids_sha256`` and
+    ``decoded_sha256`` take the place of both, as lower-case hex. Every whole text is encoded;
+    null and empty texts have no tokens. Repeated rows stay repeated, an empty table gives an
+    empty result, and other columns are not read.
     """
-    encoded = docs.select(F.col(id_col), encode_texts(spark, F.col(text_col), spec, digests).alias("encoded"))
+    shared = spark.sparkContext.broadcast(spec)
     names = ["ids_sha256", "decoded_sha256"] if digests else ["ids", "decoded"]
-    return encoded.select(id_col, "encoded.n_tokens", F.col("encoded.ids").alias(names[0]),
-                          F.col("encoded.decoded").alias(names[1]))
+    shape = StructType([StructField("id", StringType()), StructField("n_tokens", LongType()), *(StructField(n, StringType()) for n in names)])
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = cached_encoder(shared.value)
+        for batch in batches:
+            # results leave chunk by chunk, since they are much longer than the texts
+            for first, held in chunks(batch.iloc[:, 1]):
+                rows = []
+                for pieces in encoder.encode_batch(held):
+                    ids = [i for piece in pieces for i in piece]
+                    row = " ".join(map(str, ids)), encoder.decode(ids)
+                    rows.append((len(ids), *(map(_sha256, row) if digests else row)))
+                out = pd.DataFrame(rows, columns=["n_tokens", *names])
+                out.insert(0, "id", batch.iloc[first : first + len(held), 0].to_numpy())
+                yield out
+
+    # ids travel as text: next to nulls, pandas would round long ones
+    encoded = docs.select(F.col(id_col).cast("string"), text_col).mapInPandas(encode, shape)
+    return encoded.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_tokens", *names)

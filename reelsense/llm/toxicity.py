@@ -145,7 +145,7 @@ def label_words(sample: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray
         owners.append(labels[start + chunk.text_of])
         bounds.append(edges(chunk))
     totals = np.array([(~labels).sum(), labels.sum()])
-    shares = (seen + 0.5) / (totals[:, None] + 1)
+    shares = ((seen + 0.5) / (totals[:, None] + 1)).astype(np.float32)
     telling = (seen[1] >= max(3, 0.015 * totals[1])) & (shares[1] >= 20 * shares[0])
     return features, [owner & telling[found].any(axis=1) for found, owner in zip(features, owners, strict=True)], bounds
 
@@ -163,7 +163,7 @@ def fit(sample: pd.DataFrame, passes: int = 12, rate: float = 0.6, penalty: floa
     squares, move_squares = np.full(len(model.weights), 1e-8, np.float32), np.full(4, 1e-8)
     total = max(1, sum(int(t.sum()) for t in tags))
     for _ in range(passes):
-        gradient, moves = np.zeros(len(model.weights)), np.zeros(4)
+        gradient, moves = np.zeros(len(model.weights), np.float32), np.zeros(4)
         stay, enter, leave = np.exp(model.moves)
         for found, tag, (first, last) in zip(features, tags, bounds, strict=True):
             left, right, gain = model.odds(found, first, last)
@@ -171,7 +171,7 @@ def fit(sample: pd.DataFrame, passes: int = 12, rate: float = 0.6, penalty: floa
             error = both / (1 + both) - tag
             strong = np.abs(error) > 1e-4
             for column in found[strong].T:
-                np.add.at(gradient, column, error[strong])
+                np.add.at(gradient, column, error[strong].astype(np.float32))
             moves[3] += error.sum()
             x, y = left[:-1][~first[1:]], right[1:][~first[1:]]
             was, now = tag[:-1][~first[1:]], tag[1:][~first[1:]]

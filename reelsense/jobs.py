@@ -8,6 +8,8 @@ use the trained classifier instead.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,9 @@ from reelsense.plans import refresh as R
 from reelsense.plans import quality, reports, warehouse
 from reelsense.plans import vocabulary as V
 from reelsense.schemas import STAGING_BYTE_LIMITS
-from reelsense.session import run_dir, shared_dir
+from reelsense.session import files_under, run_dir, shared_dir
 from reelsense.sources import raw
+from reelsense.sources.staging import write_staging
 from reelsense.sources.tables import (RAW_TABLES, Staged, read_table, staged_sources,
                                      training_corpus)
 
@@ -36,62 +39,71 @@ def _scored(wh: warehouse.Warehouse) -> DataFrame:
     return warehouse.scored_reviews(wh.dim_reviews, standin_review_class)
 
 
+def _rewritten(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
+    """Write a job's table in place of the one an earlier run left, and read it back.
+
+    Tables lie under the shared folder, apart for each source folder.
+    """
+    sources = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return write_staging(table, f"{shared_dir(spark)}/reelsense/tables-{sources}/{name}")
+
+
 # ------------------------------------------------------------------------------ staging
 
 def load_movies_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_sources(spark, folder).movies
+    return _rewritten(spark, folder, "staging_movies", staged_sources(spark, folder).movies)
 
 
 def load_reviews_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_sources(spark, folder).reviews
+    return _rewritten(spark, folder, "staging_reviews", staged_sources(spark, folder).reviews)
 
 
 def load_credits_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_sources(spark, folder).credits
+    return _rewritten(spark, folder, "staging_credits", staged_sources(spark, folder).credits)
 
 
 def load_people_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_sources(spark, folder).people
+    return _rewritten(spark, folder, "staging_people", staged_sources(spark, folder).people)
 
 
 # ---------------------------------------------------------------------------- warehouse
 
 def build_dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.dim_dates(staged_sources(spark, folder).movies)
+    return _rewritten(spark, folder, "dim_dates", warehouse.dim_dates(staged_sources(spark, folder).movies))
 
 
 def build_dim_films(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.dim_films(staged_sources(spark, folder).movies)
+    return _rewritten(spark, folder, "dim_films", warehouse.dim_films(staged_sources(spark, folder).movies))
 
 
 def build_dim_cast(spark: SparkSession, folder: str) -> DataFrame:
     s = staged_sources(spark, folder)
-    return warehouse.dim_cast(s.credits, s.people, s.movies)
+    return _rewritten(spark, folder, "dim_cast", warehouse.dim_cast(s.credits, s.people, s.movies))
 
 
 def build_dim_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.dim_reviews(staged_sources(spark, folder).reviews)
+    return _rewritten(spark, folder, "dim_reviews", warehouse.dim_reviews(staged_sources(spark, folder).reviews))
 
 
 def build_fact_film_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _standin_warehouse(staged_sources(spark, folder)).fact_film
+    return _rewritten(spark, folder, "fact_film", _standin_warehouse(staged_sources(spark, folder)).fact_film)
 
 
 def build_fact_cast_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _standin_warehouse(staged_sources(spark, folder)).fact_cast
+    return _rewritten(spark, folder, "fact_cast", _standin_warehouse(staged_sources(spark, folder)).fact_cast)
 
 
 def preload_film_fact(spark: SparkSession, folder: str) -> DataFrame:
     s = staged_sources(spark, folder)
     films, revs = warehouse.dim_films(s.movies), warehouse.dim_reviews(s.reviews)
-    return warehouse.fact_film_reviews(films, revs, None)
+    return _rewritten(spark, folder, "fact_film_preloaded", warehouse.fact_film_reviews(films, revs, None))
 
 
 def preload_cast_fact(spark: SparkSession, folder: str) -> DataFrame:
     s = staged_sources(spark, folder)
     films, revs = warehouse.dim_films(s.movies), warehouse.dim_reviews(s.reviews)
     cast = warehouse.dim_cast(s.credits, s.people, s.movies)
-    return warehouse.fact_cast_reviews(cast, films, revs, None)
+    return _rewritten(spark, folder, "fact_cast_preloaded", warehouse.fact_cast_reviews(cast, films, revs, None))
 
 
 def apply_review_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +111,7 @@ def apply_review_classes(spark: SparkSession, folder: str) -> DataFrame:
     seeded = preload_film_fact(spark, folder)
     revs = warehouse.dim_reviews(staged_sources(spark, folder).reviews)
     updates = warehouse.require_unique_keys(warehouse.standin_scores(revs))
-    return warehouse.apply_review_classes(seeded, updates)
+    return _rewritten(spark, folder, "fact_film_updated", warehouse.apply_review_classes(seeded, updates))
 
 
 # ------------------------------------------------------------------------------ reports
@@ -139,6 +151,12 @@ def year_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return reports.year_sentiment(wh.dim_films, _scored(wh))
 
 
+def cast_sentiment_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly trend of each person's credit-weighted sentiment."""
+    wh = _standin_warehouse(staged_sources(spark, folder))
+    return reports.cast_sentiment_by_year(wh.dim_cast, wh.dim_films, _scored(wh))
+
+
 def year_sentiment_wide(spark: SparkSession, folder: str) -> DataFrame:
     return reports.year_sentiment_wide(year_sentiment(spark, folder))
 
@@ -176,8 +194,12 @@ def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Per-film totals (one row per film) and per-title scores are checkpointed once; the
     rankings, the score maxima, the cast sums and the yearly sums all read them instead of
-    each re-aggregating the review table.
+    each re-aggregating the review table. The report is also published as datasets of its
+    own, but only if the gating checks pass.
     """
+    run, checked, verdicts = _checked_build(spark, folder)
+    if quality.gate_open(verdicts):
+        R.publish_report(spark, checked, f"{run}/report", dt.datetime.now(dt.timezone.utc))
     wh = _standin_warehouse(staged_sources(spark, folder))
     shared_dir(spark)
     totals = reports.film_totals(wh.dim_films, _scored(wh)).checkpoint()
@@ -202,6 +224,12 @@ def missing_review_ids(spark: SparkSession, folder: str) -> DataFrame:
     return quality.missing_review_ids(wh.dim_reviews, wh.fact_film)
 
 
+def film_review_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which films hold the reviews that the film fact lacks."""
+    s, wh = _standin_build(spark, folder)
+    return quality.film_review_coverage(s.movies, wh.dim_films, wh.dim_reviews)
+
+
 def sentiment_classes(spark: SparkSession, folder: str) -> DataFrame:
     _, wh = _standin_build(spark, folder)
     return quality.sentiment_classes(wh.fact_film, wh.fact_cast)
@@ -289,17 +317,25 @@ def all_checks(s: Staged, wh: warehouse.Warehouse) -> list[quality.CheckResult]:
     ]
 
 
-def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every check over one written build: staging and warehouse tables are written once
-    under a run folder and reread, so the thirteen checks scan stored tables instead of
-    each rebuilding the star schema (the cast fact above all)."""
+def _checked_build(spark: SparkSession, folder: str) -> tuple[str, warehouse.Warehouse, DataFrame]:
+    """A run folder with staging, warehouse and the verdicts of all checks on them.
+
+    Tables are written once and reread, so the checks scan stored tables instead of each
+    rebuilding the star schema (the cast fact above all).
+    """
     run = run_dir(spark, "checked-warehouse")
     raw_tables = {name: read_table(spark, folder, name)
                   for name in ("movies", "reviews", "credits", "people")}
     s = Staged(**R.stage_all(raw_tables, f"{run}/staging"))
     wh = warehouse.write_warehouse(_standin_warehouse(s), f"{run}/warehouse")
     classes = quality.check_class_domain(quality.sentiment_classes(wh.fact_film, wh.fact_cast))
-    return quality.quality_gate(all_checks(s, wh), classes, quality.check_constraints(wh.tables()))
+    verdicts = quality.quality_gate(all_checks(s, wh), classes, quality.check_constraints(wh.tables()))
+    return run, wh, write_staging(verdicts, f"{run}/checks")
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check over one written build; the verdicts stay with the run."""
+    return _checked_build(spark, folder)[2]
 
 
 # ------------------------------------------------------------------- text and classifier
@@ -379,9 +415,9 @@ def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The training curve stored with the classifier trained on the folder's corpus."""
-    trained_classifier(spark, folder)
-    return spark.read.parquet(f"{_trained[_source_key(spark, folder)]}/history")
+    """Accuracy and loss on both parts after each training pass, from one refit per pass."""
+    _, train, valid = _training_parts(spark, folder)
+    return C.training_history(train, valid)
 
 
 def classifier_training(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -391,10 +427,9 @@ def classifier_training(spark: SparkSession, folder: str, out: str | None = None
     session's shared folder.
     """
     vocab, train, valid = _training_parts(spark, folder)
-    model, history = C.fit_with_history(train, valid)
-    clf = C.SavedClassifier(model, vocab, V.DEFAULT_MAX_LENGTH, V.DEFAULT_VOCAB_SIZE)
+    clf = C.SavedClassifier(C.fit_classifier(train), vocab, V.DEFAULT_MAX_LENGTH, V.DEFAULT_VOCAB_SIZE)
     path = out or run_dir(spark, "classifier")
-    C.save_classifier(clf, path, history)
+    C.save_classifier(clf, path)
     _trained[_source_key(spark, folder)] = path
     return C.evaluate(C.load_classifier(spark, path).model, {"train": train, "valid": valid})
 
@@ -403,7 +438,9 @@ _trained: dict[str, str] = {}
 
 
 def _source_key(spark: SparkSession, folder: str) -> str:
-    return f"{spark.sparkContext.applicationId}:{folder.rstrip('/')}"
+    """Names the application and the corpus files as they are now, so changed files are read anew."""
+    files = files_under(spark, f"{folder.rstrip('/')}/training_reviews.parquet")
+    return f"{spark.sparkContext.applicationId}:{files}"
 
 
 def trained_classifier(spark: SparkSession, folder: str) -> C.SavedClassifier:
@@ -440,12 +477,14 @@ def preview_source_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFr
 def fetch_source_files(spark: SparkSession, folder: str, dest: str | None = None,
                        force: bool = False) -> DataFrame:
     """Copy the folder's raw source files to ``dest`` (default: a new run folder)."""
-    dest = dest or run_dir(spark, "sources")
-    base = folder.rstrip("/")
-    manifest = spark.createDataFrame(
-        [(f"{base}/{name}.parquet", f"{dest}/{name}.parquet") for name in RAW_TABLES],
-        "url string, dest string")
-    return raw.fetch_files(manifest, force)
+    dest, base = dest or run_dir(spark, "sources"), folder.rstrip("/")
+    files = []
+    for name in RAW_TABLES:
+        for url, _, _ in files_under(spark, f"{base}/{name}.parquet"):
+            files.append((url, f"{dest}/{name}.parquet{url.partition(f'/{name}.parquet')[2]}"))
+    manifest = spark.createDataFrame(files, "url string, dest string")
+    # the report is written, since reading it again must not copy again
+    return write_staging(raw.fetch_files(manifest, force), run_dir(spark, "copy-report"))
 
 
 # ------------------------------------------------------------------ scoring and refresh

@@ -2,7 +2,7 @@
 
 Reviews concentrate on a few films and credits on a few people, so a plain hash join on
 those keys sends a large share of all rows to one task. ``salted_join`` finds the heaviest
-keys with a partially aggregated count, spreads their rows over ``salts`` sub-keys and
+keys with a partially aggregated count, spreads their rows over sub-keys and
 replicates the matching rows of the other side once per sub-key. Cold keys join as usual.
 """
 
@@ -11,47 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this many rows of the large side.
+# A key is hot when it holds this share of all rows, and at least so many. Its rows are split
+# into parts of that size, and there can be no more hot keys than the share allows.
+HOT_SHARE = 1 / 1000
 DEFAULT_MIN_HOT_ROWS = 200_000
-# At most this many hot keys are tracked; the hot-key table is broadcast, so this bounds it.
-DEFAULT_MAX_HOT_KEYS = 2_000
-DEFAULT_SALTS = 64
 
 
-def hot_keys(big: DataFrame, key: str, min_rows: int = DEFAULT_MIN_HOT_ROWS,
-             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """The (at most ``max_keys``) keys of ``big`` holding at least ``min_rows`` rows.
+def hot_keys(big: DataFrame, key: str, min_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
+    """The hot keys of ``big``, at most ``1 / HOT_SHARE``, and into how many parts each is split.
 
     Counting is partially aggregated per task, so a hot key costs one row per task in the
-    shuffle. The result has a proven size bound of ``max_keys`` rows; keys past the bound
-    are still joined correctly, only without salting.
+    shuffle.
     """
-    return (big.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= min_rows)
-            .orderBy(F.desc("count"), F.asc(key)).limit(max_keys)
-            .select(F.col(key), F.lit(True).alias("_hot")))
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).count()
+    size = F.greatest(F.coalesce(counts.agg(F.sum("count")).scalar(), F.lit(0)) * HOT_SHARE, F.lit(min_rows))
+    return counts.where(F.col("count") >= size).select(key, F.ceil(F.col("count") / size).cast("int").alias("_parts"))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                salts: int = DEFAULT_SALTS, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Equi-join ``big`` and ``small`` on ``key`` with hot keys of ``big`` split ``salts`` ways.
+                min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
+    """Equi-join ``big`` and ``small`` on ``key`` with the rows of hot keys of ``big`` split.
 
     ``how`` is ``inner`` or ``left`` (keeping every ``big`` row). The salt of a ``big`` row is
     a hash of its values, so a recomputed task assigns the same salts.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, key, min_hot_rows, max_hot_keys))
-    big_cols = [F.col(c) for c in big.columns]
-    b = (big.join(hot, key, "left")
-         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*big_cols), F.lit(salts)))
-                     .otherwise(F.lit(0)).cast("int"))
-         .drop("_hot"))
-    s = (small.join(hot, key, "left")
-         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                        .otherwise(F.array(F.lit(0)))))
-         .drop("_hot"))
+    hot = F.broadcast(hot_keys(big, key, min_hot_rows))
+    parts, values = F.coalesce(F.col("_parts"), F.lit(1)), [F.col(c) for c in big.columns]
+    b = big.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*values), parts).cast("int")).drop("_parts")
+    s = small.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
     return b.join(s, [key, "_salt"], how).drop("_salt")
 
 

@@ -21,10 +21,16 @@ from pyspark.sql import types as T
 from reelsense.functions.scalars import to_sentiment_class
 
 
+def _uri(path: str) -> str:
+    """A path as an address that Arrow's file systems read: local ones begin ``file:///``."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path if "://" in path else "file://" + path
+
+
 def _open_output(path: str):
     from pyarrow import fs
-    if "://" not in path:
-        path = "file://" + path
+    path = _uri(path)
     filesystem, p = fs.FileSystem.from_uri(path)
     filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
     return filesystem.open_output_stream(p)
@@ -43,12 +49,14 @@ def export_bag_of_ids(coefficients: np.ndarray, intercept: float, path: str) ->
 def bag_of_ids_model(path: str):
     """``make_predict_fn`` for a ``.npz`` bag-of-ids logistic model (self-contained, so
     Python workers need not import this package)."""
+    path = _uri(path)
+
     def make_predict_fn():
         import io as io_mod
 
         import numpy as np_mod
         from pyarrow import fs as pafs
-        filesystem, p = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+        filesystem, p = pafs.FileSystem.from_uri(path)
         with filesystem.open_input_file(p) as f:
             data = np_mod.load(io_mod.BytesIO(f.read()))
         weights = np_mod.concatenate([[0.0], data["weights"]])  # ids start at 1; 0 is padding
@@ -65,11 +73,13 @@ def bag_of_ids_model(path: str):
 
 def onnx_model(path: str, input_name: str | None = None):
     """``make_predict_fn`` for an ONNX model taking int32 ids and returning 2 probabilities."""
+    path = _uri(path)
+
     def make_predict_fn():
         import numpy as np_mod
         import onnxruntime as ort
         from pyarrow import fs as pafs
-        filesystem, p = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+        filesystem, p = pafs.FileSystem.from_uri(path)
         with filesystem.open_input_file(p) as f:
             session = ort.InferenceSession(f.read())
         name = input_name or session.get_inputs()[0].name

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.operators.joins import missing_values, not_in
-from reelsense.schemas import ACTING_CATEGORIES, WAREHOUSE_TABLES, TableSpec
+from reelsense.schemas import WAREHOUSE_TABLES, TableSpec
 
 SUMMARY_SCHEMA = "check_name string, expected bigint, actual bigint, passed boolean"
 GATING_CHECKS = ("check_reviews_in_film_fact", "check_cast_in_cast_fact")
@@ -92,6 +92,23 @@ def missing_review_ids(dim_reviews: DataFrame, fact_film: DataFrame) -> DataFram
     return missing_values(dim_reviews.select("review_id"), fact_film.select("review_id"))
 
 
+def film_review_coverage(movies: DataFrame, dim_films: DataFrame, dim_reviews: DataFrame) -> DataFrame:
+    """Per film id of the reviews, how many review ids the film fact has and lacks.
+
+    A film is ``dated`` if it has a row in ``dim_films``, ``undated`` if only staged rows
+    without a release date name it, else ``unknown``; reviews without a film id form one row.
+    """
+    dated = dim_films.select("film_id").distinct().withColumn("dated", F.lit(True))
+    staged = movies.select(F.col("id").cast("string").alias("film_id")).distinct().withColumn("staged", F.lit(True))
+    pairs = dim_reviews.select("film_id", "review_id").distinct().join(dated, "film_id", "left")
+    covered = pairs.where("dated").select("review_id").distinct().withColumn("covered", F.lit(True))
+    counts = (pairs.join(covered, "review_id", "left").groupBy("film_id", "dated")
+              .agg(F.count("covered").alias("with_dated_film"),
+                   F.count(F.when(F.col("covered").isNull(), F.lit(1))).alias("without_dated_film")))
+    status = F.when(F.col("dated"), "dated").when(F.col("staged"), "undated").otherwise("unknown")
+    return counts.join(staged, "film_id", "left").select("film_id", status.alias("film_status"), "with_dated_film", "without_dated_film")
+
+
 # -------------------------------------------------------------------- reconciliation
 
 def check_date_count(movies: DataFrame, dim_dates: DataFrame) -> CheckResult:
@@ -124,30 +141,39 @@ def check_cast_count(credits: DataFrame, people: DataFrame, movies: DataFrame,
     combos = acting_credits(credits, people, movies)
     summary = _summary(credits.sparkSession, "check_cast_count", _count(combos, "nconst"),
                        _count(dim_cast, "cast_id"))
-    offending = credits.where(F.col("category").isin(*ACTING_CATEGORIES)).join(
-        combos.select("tconst", "nconst").distinct(), ["tconst", "nconst"], "left_anti")
+    expected = combos.groupBy(F.col("nconst").alias("cast_id")).agg(F.count(F.lit(1)).alias("expected"))
+    actual = dim_cast.groupBy("cast_id").agg(F.count(F.lit(1)).alias("actual"))
+    offending = _unequal(expected, actual, "cast_id")
     return CheckResult("check_cast_count", summary, offending)
 
 
-def _pairs_per_film(left: DataFrame, right: DataFrame) -> Column:
-    """Number of (left row, right row) pairs with equal non-null film_id, counted per film."""
-    lc = left.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(F.count(F.lit(1)).alias("a"))
+def _unequal(expected: DataFrame, actual: DataFrame, key: str) -> DataFrame:
+    """Keys whose ``expected`` and ``actual`` counts differ, a missing count being 0."""
+    both = expected.join(actual, key, "full").fillna(0, ["expected", "actual"])
+    return both.where(F.col("expected") != F.col("actual"))
+
+
+def _pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``expected`` per ``key`` of ``left``: its (left row, right row) pairs with equal film_id."""
+    lc = left.where(F.col("film_id").isNotNull()).groupBy("film_id", F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("a"))
     rc = right.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(F.count(F.lit(1)).alias("b"))
-    return lc.join(rc, "film_id").select(F.coalesce(F.sum(F.col("a") * F.col("b")), F.lit(0))).scalar()
+    return lc.join(rc, "film_id").groupBy(F.col("_key").alias(key)).agg(F.sum(F.col("a") * F.col("b")).alias("expected"))
+
+
+def _fact_count(name: str, dimension: DataFrame, dim_reviews: DataFrame, fact: DataFrame, key: str) -> CheckResult:
+    """Rows of a fact against the pairs it should hold; offending are the keys where they differ."""
+    expected = _pairs(dimension, dim_reviews, key)
+    actual = fact.groupBy(key).agg(F.count(F.lit(1)).alias("actual"))
+    total = expected.select(F.coalesce(F.sum("expected"), F.lit(0))).scalar()
+    return CheckResult(name, _summary(dimension.sparkSession, name, total, _count(fact)), _unequal(expected, actual, key))
 
 
-def check_film_fact_count(dim_films: DataFrame, dim_reviews: DataFrame,
-                          fact_film: DataFrame) -> CheckResult:
-    summary = _summary(dim_films.sparkSession, "check_film_fact_count",
-                       _pairs_per_film(dim_films, dim_reviews), _count(fact_film))
-    return CheckResult("check_film_fact_count", summary, None)
+def check_film_fact_count(dim_films: DataFrame, dim_reviews: DataFrame, fact_film: DataFrame) -> CheckResult:
+    return _fact_count("check_film_fact_count", dim_films, dim_reviews, fact_film, "film_id")
 
 
-def check_cast_fact_count(dim_cast: DataFrame, dim_reviews: DataFrame,
-                          fact_cast: DataFrame) -> CheckResult:
-    summary = _summary(dim_cast.sparkSession, "check_cast_fact_count",
-                       _pairs_per_film(dim_cast, dim_reviews), _count(fact_cast))
-    return CheckResult("check_cast_fact_count", summary, None)
+def check_cast_fact_count(dim_cast: DataFrame, dim_reviews: DataFrame, fact_cast: DataFrame) -> CheckResult:
+    return _fact_count("check_cast_fact_count", dim_cast, dim_reviews, fact_cast, "cast_id")
 
 
 # --------------------------------------------------------------------------- existence

@@ -27,8 +27,6 @@ from reelsense.plans import quality, reports, warehouse
 from reelsense.session import shared_dir
 from reelsense.sources import staging as S
 
-REPORT_SECTIONS = ("top_films", "worst_films", "top_cast", "years")
-
 
 @dataclass
 class RefreshResult:
@@ -54,9 +52,10 @@ def publish_report(spark: SparkSession, wh: warehouse.Warehouse, folder: str,
     """Write the report datasets under ``folder/sentiment-<epoch seconds of run_ts>``.
 
     Sections (top_films, worst_films, top_cast, years) each become one dataset, with the
-    title (dated ``run_ts``, naming the best film) and the density series beside them.
+    title (dated ``run_ts``, in UTC unless it names a zone, naming the best film) and the density series beside them.
     """
     shared_dir(spark)
+    run_ts = run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=dt.timezone.utc)
     ts = spark.range(1).select(F.lit(run_ts).cast("timestamp").alias("ts"))
     epoch = ts.select(report_epoch(F.col("ts"))).first()[0]
     out = f"{folder}/sentiment-{epoch}"
@@ -87,7 +86,7 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], clf: C.SavedClassifi
     is scored once with ``clf``; both facts are written already scored. With ``strict``, any
     failed check raises after the verdicts are written.
     """
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     staged = stage_all(raw, f"{run}/staging")
     scores = C.classify_reviews(clf, raw["reviews"])
     scores.write.mode("overwrite").parquet(f"{run}/scores")

@@ -62,6 +62,21 @@ def year_sentiment(films: DataFrame, scored: DataFrame | None,
             .groupBy("year").agg(F.sum("s").cast("bigint").alias("sentiment")))
 
 
+def cast_sentiment_by_year(cast: DataFrame, films: DataFrame, scored: DataFrame) -> DataFrame:
+    """Credit-weighted class sum per release year and full name.
+
+    Reviews are summed per film and film rows counted per year before they meet the credits,
+    so the product of credits and reviews is never built.
+    """
+    sums = scored.groupBy("film_id").agg(F.sum("review_sentiment_class").alias("s"))
+    years = films.groupBy("film_id", F.year("date_id").alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    own = (cast.select("cast_id", "film_id").join(years, "film_id").join(sums, "film_id")
+           .groupBy("cast_id", "year").agg(F.sum(F.col("s") * F.col("n")).alias("p")))
+    credits = cast.groupBy("cast_id", "full_name").agg(F.count(F.lit(1)).alias("credits"))
+    return (own.join(credits, "cast_id").groupBy("year", "full_name")
+            .agg(F.sum(F.col("p") * F.col("credits")).cast("bigint").alias("sentiment")))
+
+
 def cast_totals(cast: DataFrame, films: DataFrame, scored: DataFrame | None,
                 totals: DataFrame | None = None) -> DataFrame:
     """Per person with cast-fact rows: ``p`` (their cast-fact class sum), ``credits``, name."""

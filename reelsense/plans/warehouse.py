@@ -85,9 +85,8 @@ def scored_reviews(dim_reviews_df: DataFrame, scores) -> DataFrame:
     if callable(scores):
         return base.withColumn("review_sentiment_class",
                                scores(F.col("review_id")).cast("int"))
-    # A review id repeats once per copy of the review, so hot ids are salted.
-    scored = salted_join(base, scores.select("review_id", "review_sentiment_class"),
-                         "review_id", "left")
+    # Copies of a review are equal rows, which no salt tells apart; adaptive execution splits them.
+    scored = base.join(scores.select("review_id", "review_sentiment_class"), "review_id", "left")
     return (scored
             .select("film_id", "review_id",
                     F.coalesce(F.col("review_sentiment_class"), F.lit(0))
@@ -130,7 +129,7 @@ def apply_review_classes(fact: DataFrame, updates: DataFrame, key: str = "review
     Use ``require_unique_keys`` first to reject repeated update keys.
     """
     upd = updates.select(F.col(key), F.col(column).alias("_new"))
-    return (salted_join(fact, upd, key, "left")
+    return (fact.join(upd, key, "left")
             .withColumn(column, F.coalesce(F.col("_new"), F.col(column)).cast("int"))
             .drop("_new")
             .select(*fact.columns))

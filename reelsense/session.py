@@ -57,13 +57,15 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/reelsense/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python-side code can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def files_under(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, modification time) of the data files of a table, be it a file or a folder."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found, files = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(hpath, True), []
+    while found.hasNext():
+        file = found.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(files)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

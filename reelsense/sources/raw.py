@@ -151,6 +151,7 @@ def unzip_archives(spark: SparkSession, path: str, dest_folder: str) -> DataFram
 def _fetch_partition(force: bool, chunk: int = _CHUNK):
     def run(batches):
         import urllib.request as urlreq
+        import uuid
 
         import pandas as pd_mod
         from pyarrow import fs as pafs
@@ -176,14 +177,17 @@ def _fetch_partition(force: bool, chunk: int = _CHUNK):
                     out.append((url, dest, int(info.size or 0), "skipped"))
                     continue
                 dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+                # the name appears only when the file is whole, so an interrupted copy is made again
+                part = f"{dst_path}.{uuid.uuid4().hex}.part"
                 if url.startswith(("http://", "https://", "ftp://")):
-                    with urlreq.urlopen(url) as src, dst_fs.open_output_stream(dst_path) as dst:
+                    with urlreq.urlopen(url) as src, dst_fs.open_output_stream(part) as dst:
                         size = copy(src, dst)
                 else:
                     src_fs, src_path = open_fs(url)
                     with src_fs.open_input_stream(src_path) as src, \
-                            dst_fs.open_output_stream(dst_path) as dst:
+                            dst_fs.open_output_stream(part) as dst:
                         size = copy(src, dst)
+                dst_fs.move(part, dst_path)
                 out.append((url, dest, size, "copied"))
             yield pd_mod.DataFrame(out, columns=["url", "dest", "bytes", "status"])
     return run

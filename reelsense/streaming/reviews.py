@@ -23,25 +23,23 @@ from pyspark.sql.types import StructType
 from reelsense.functions.scalars import standin_review_class
 from reelsense.plans import classifier as C
 from reelsense.plans import warehouse
-from reelsense.session import run_dir, shared_dir
+from reelsense.session import exists, files_under, run_dir, shared_dir
 from reelsense.sources import staging as S
 from reelsense.sources.tables import read_table
 
 
-def review_stream(spark: SparkSession, path: str, glob: str | None = None,
-                  max_files_per_trigger: int = 1, schema: StructType | None = None) -> DataFrame:
-    """The review files under ``path`` as a stream, oldest files first.
+def review_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000,
+                  schema: StructType | None = None) -> DataFrame:
+    """The review table at ``path``, one file or a folder of them, as a stream, oldest files first.
 
     A file source needs its schema up front; without ``schema`` it is taken from the files
     already present.
     """
-    if schema is None:
-        schema = spark.read.parquet(path if glob is None else f"{path.rstrip('/')}/{glob}").schema
-    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("latestFirst", "false"))
-    if glob is not None:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+    schema, path = schema or spark.read.parquet(path).schema, path.rstrip("/")
+    if any(file.endswith(path.rsplit("/", 1)[-1]) for file, _, _ in files_under(spark, path)):
+        path = f"{path[:-1]}[{path[-1]}]"  # the source takes a single file only as a pattern
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("latestFirst", "false").parquet(path))
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -55,12 +53,9 @@ def _run(query_builder, checkpoint: str) -> StreamingQuery:
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(folder)
-    except Exception:
-        if spark.sparkContext._jvm is None:
-            raise
+    if not exists(spark, folder):  # no batch has arrived yet
         return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.read.parquet(folder)
 
 
 # ---------------------------------------------------------------------------- review facts
@@ -146,8 +141,7 @@ def run_review_classes(stream: DataFrame, clf: C.SavedClassifier, out: str) -> N
     versions = stream.dropDuplicates(["id", "updated_at"])
     scored = C.score_texts(clf, versions.select("id", "updated_at", "content"), "content")
     latest = scored.groupBy("id").agg(F.max(F.struct(
-        F.col("updated_at").alias("v"), F.col("content").alias("t"),
-        F.col("review_sentiment_class").alias("c"))).alias("_best"))
+        F.col("updated_at").alias("v"), F.col("review_sentiment_class").alias("c"))).alias("_best"))
     changed = latest.select(F.col("id").alias("review_id"),
                             F.col("_best.c").alias("review_sentiment_class"))
 
@@ -170,14 +164,14 @@ def _films(spark: SparkSession, folder: str) -> DataFrame:
 def stream_review_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the folder's reviews into the review dimension and film fact; returns the fact."""
     out = out or run_dir(spark, "stream-review-facts")
-    run_review_facts(review_stream(spark, folder, "reviews.parquet"), _films(spark, folder), out)
+    run_review_facts(review_stream(spark, f"{folder}/reviews.parquet"), _films(spark, folder), out)
     return review_facts_tables(spark, out)[1]
 
 
 def stream_film_sentiment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the folder's reviews into per-title sums; returns the current sums."""
     out = out or run_dir(spark, "stream-film-sentiment")
-    run_film_sentiment(review_stream(spark, folder, "reviews.parquet"), _films(spark, folder), out)
+    run_film_sentiment(review_stream(spark, f"{folder}/reviews.parquet"), _films(spark, folder), out)
     return film_sentiment_table(spark, out)
 
 
@@ -187,5 +181,5 @@ def stream_review_classification(spark: SparkSession, folder: str,
     from reelsense.jobs import trained_classifier
     out = out or run_dir(spark, "stream-review-classes")
     clf = trained_classifier(spark, folder)
-    run_review_classes(review_stream(spark, folder, "reviews.parquet"), clf, out)
+    run_review_classes(review_stream(spark, f"{folder}/reviews.parquet"), clf, out)
     return review_classes_table(spark, out)

@@ -36,7 +36,7 @@ def _brute(big, small, how):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_plain_join(spark, how):
     big, small = _skewed(spark)
-    got = salted_join(big, small, "film_id", how, salts=8, min_hot_rows=50)
+    got = salted_join(big, small, "film_id", how, min_hot_rows=50)
     got_rows = rows(spark_rows(got.select("review_id", "film_id", "date_id")),
                     ["review_id", "film_id", "date_id"])
     want = rows(pd.DataFrame(_brute(big, small, how), columns=["review_id", "film_id", "date_id"]),
@@ -48,18 +48,26 @@ def test_hot_keys_bound_and_threshold(spark):
     big, _ = _skewed(spark)
     hot = [r["film_id"] for r in hot_keys(big, "film_id", min_rows=50).collect()]
     assert hot == ["hot"]
-    assert hot_keys(big, "film_id", min_rows=1, max_keys=3).count() == 3
 
 
 def test_hot_rows_are_spread_over_salts(spark):
     big, small = _skewed(spark)
-    joined = salted_join(big, small, "film_id", salts=8, min_hot_rows=50)
+    joined = salted_join(big, small, "film_id", min_hot_rows=50)
     # every hot review meets both rows of the hot film exactly once
     per_review = joined.where(F.col("film_id") == "hot").groupBy("review_id").count()
     assert per_review.where(F.col("count") != 2).count() == 0
     assert per_review.count() == 300
 
 
+def test_parts_of_a_hot_key_are_no_larger_than_the_threshold_allows(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"), "id")
+    [hot] = hot_keys(rows, "k", min_rows=1000).collect()
+    assert (hot["k"], hot["_parts"]) == ("hot", 20)
+    salts = rows.where("k = 'hot'").groupBy(F.pmod(F.xxhash64("k", "id"), F.lit(20))).count().collect()
+    assert len(salts) == 20
+    assert max(r["count"] for r in salts) < 1300
+
+
 def test_not_in_follows_sql_null_rules(spark):
     left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
     with_null = spark.createDataFrame([(1,), (None,)], "k int")

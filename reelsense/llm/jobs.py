@@ -24,7 +24,7 @@ from reelsense.llm import (
     toxicity,
 )
 from reelsense.llm.labels import in_fold
-from reelsense.session import shared_dir
+from reelsense.session import run_dir
 from reelsense.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -81,9 +81,9 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     return bpe.encode_documents(spark, read_table(spark, folder, "documents"), _tokenizer(WORD_TOKENIZER, tokenizers), digests=True)
 
 
-def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Token counts of every document, kept in the shared folder for later runs."""
-    store = f"{shared_dir(spark)}/reelsense/token-counts"
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None, store: str | None = None) -> DataFrame:
+    """Token counts of every document; name a ``store`` to keep and reuse them between runs."""
+    store = store or run_dir(spark, "token-counts")
     return token_counts.count_tokens(spark, read_table(spark, folder, "documents"), _tokenizer(BYTE_TOKENIZER, tokenizers), store)
 
 

@@ -8,11 +8,13 @@ however many documents have it, and the counts are appended.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from reelsense.llm.bpe import cached_encoder
 from reelsense.llm.stored import stored
@@ -20,18 +22,30 @@ from reelsense.llm.text_arrays import chunks
 from reelsense.session import exists
 
 DEFAULT_LIMIT = 1024
+UNPACKED_ROWS = 512
 STORE = "digest string, n_tokens long, version string"
 
 
-def token_count(spark: SparkSession, text: Column, spec: str) -> Column:
+@F.pandas_udf(BinaryType())
+def packed(column: pd.Series) -> pd.Series:
+    """Texts compressed for the way to other executors, which else takes twice the disk."""
+    return column.map(lambda text: zlib.compress(text.encode("utf-8", "replace"), 1))
+
+
+def token_count(spark: SparkSession, packs: Column, spec: str) -> Column:
+    """Number of tokens of each packed text."""
     shared = spark.sparkContext.broadcast(spec)
 
     @F.pandas_udf("long")
     def count(column: pd.Series) -> pd.Series:
         encoder = cached_encoder(shared.value)
-        return pd.Series([n for _, held in chunks(column) for n in encoder.count_batch(held)], dtype=np.int64)
+        counts: list[int] = []
+        for first in range(0, len(column), UNPACKED_ROWS):
+            texts = [zlib.decompress(pack).decode("utf-8") for pack in column.iloc[first : first + UNPACKED_ROWS]]
+            counts += [n for _, held in chunks(texts) for n in encoder.count_batch(held)]
+        return pd.Series(counts, dtype=np.int64)
 
-    return count(text)
+    return count(packs)
 
 
 def count_tokens(spark: SparkSession, docs: DataFrame, spec: str, store: str, id_col: str = "doc_id",
@@ -45,6 +59,8 @@ def count_tokens(spark: SparkSession, docs: DataFrame, spec: str, store: str, id
     version = hashlib.sha256(spec.encode()).hexdigest()
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.sha2(text, 256).alias("digest"))
+    # names a document and its text, without nulls, so that joining and grouping share one shuffle
+    place = F.concat_ws(":", F.coalesce(F.col("id").cast("string"), F.lit("")), "digest").alias("place")
 
     def known() -> DataFrame:
         if not exists(spark, store):
@@ -53,12 +69,11 @@ def count_tokens(spark: SparkSession, docs: DataFrame, spec: str, store: str, id
         return counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
     # one document stands for each text, so that many copies do not meet in one task
-    missing = (rows.groupBy("digest").agg(F.min("id").alias("first_id")).join(known(), "digest", "left_anti")
-               .withColumnRenamed("digest", "wanted"))
+    missing = rows.groupBy("digest").agg(F.min("id").alias("id")).join(known(), "digest", "left_anti").select(place)
     missing = stored(spark, missing, "uncounted")
-    fresh = (rows.join(missing, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("wanted")))
-             .dropDuplicates(["id", "digest"])
-             .select("digest", token_count(spark, F.col("text"), spec).alias("n_tokens"), F.lit(version).alias("version")))
-    fresh.write.partitionBy("version").mode("append").parquet(store)
+    if not missing.isEmpty():
+        fresh = (rows.select(place, packed("text").alias("pack")).join(missing, "place").dropDuplicates(["place"])
+                 .select(F.substring_index("place", ":", -1).alias("digest"), token_count(spark, F.col("pack"), spec).alias("n_tokens"), F.lit(version).alias("version")))
+        fresh.write.partitionBy("version").mode("append").parquet(store)
     return (rows.select("id", "digest", F.octet_length("text").cast("long").alias("n_bytes")).join(known(), "digest")
             .select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

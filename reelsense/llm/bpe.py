@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from reelsense.llm.text_arrays import chunks
+from reelsense.llm.text_arrays import chunks, limit_batches
 
 LETTER, NUMBER, SPACE, OTHER = 0, 1, 2, 3
 MAX_CACHED_PIECES = 250_000
@@ -277,6 +277,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, spec: str, id_col: st
     null and empty texts have no tokens. Repeated rows stay repeated, an empty table gives an
     empty result, and other columns are not read.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(spec)
     names = ["ids_sha256", "decoded_sha256"] if digests else ["ids", "decoded"]
     shape = StructType([StructField("id", StringType()), StructField("n_tokens", LongType()), *(StructField(n, StringType()) for n in names)])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from reelsense.llm.stored import stored
-from reelsense.llm.text_arrays import TextChunk, chunks, mix
+from reelsense.llm.text_arrays import TextChunk, chunks, limit_batches, mix
 
 TREES = 24
 MAX_DEPTH = 8
@@ -196,6 +196,7 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     ``first_id`` is the smallest id with the text and ``class_id`` the smallest of its class.
     ``kept`` marks the one text that stands for the class.
     """
+    limit_batches(spark)
     depth = prefix_depth(threshold)
     rows = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("key"), F.col(text_col).alias("text"))
     texts = (rows.select("id", "key", forest(F.col("text"), depth).alias("nodes"))

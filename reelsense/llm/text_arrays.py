@@ -11,8 +11,10 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 CHUNK_CHARS = 1 << 19
+BATCH_ROWS = 1000
 SHINGLE_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -20,6 +22,16 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session hand Python at most ``BATCH_ROWS`` rows at once, since texts can be long.
+
+    A lower limit of the session's own stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that each output bit depends on all input bits."""
     values = (values ^ (values >> np.uint64(30))) * _MIX[0]

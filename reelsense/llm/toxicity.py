@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.llm.labels import labelled_sample
-from reelsense.llm.text_arrays import TextChunk, chunks
+from reelsense.llm.text_arrays import TextChunk, chunks, limit_batches
 
 FEATURE_BITS = 22
 PREFIXES = (4, 5, 6, 7, 8)
@@ -202,6 +202,7 @@ def calibrate(model: Tagger, sample: pd.DataFrame) -> None:
 
 def toxicity(spark: SparkSession, text: Column, model: Tagger) -> Column:
     """A column of (score, spans) for a text column; spans read ``start:end``, comma-joined."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("score double, spans string")

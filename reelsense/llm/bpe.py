@@ -12,7 +12,7 @@ import hashlib
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +24,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from reelsense.llm.text_arrays import chunks, limit_batches
 
 LETTER, NUMBER, SPACE, OTHER = 0, 1, 2, 3
-MAX_CACHED_PIECES = 250_000
+MAX_CACHED_PIECES = 100_000
+ID = np.dtype("<u4")
 NO_PAIR = np.int64(1 << 62)
 
 # Code points that Unicode lists as white space.
@@ -115,24 +116,32 @@ class PairTrees:
     0 and what follows the last symbol hold no symbol, so that pairs at the edges never merge.
     """
 
-    def __init__(self, symbols: list[list[int]], merges: Merges):
+    def __init__(self, pieces: Sequence[bytes], symbols: np.ndarray, merges: Merges):
+        """``symbols`` holds the id of each byte, within a piece and at its end."""
         self.merges = merges
-        self.size = 1 << (max(map(len, symbols)) + 1).bit_length()
-        self.ids = np.full((len(symbols), self.size), merges.none)
-        for row, ids in enumerate(symbols):
-            self.ids[row, 1 : len(ids) + 1] = ids
-        self.before = np.tile(np.arange(self.size) - 1, (len(symbols), 1))
+        lengths = np.array([len(piece) for piece in pieces])
+        self.size = 1 << self.height(int(lengths.max()))
+        joined, places = np.frombuffer(b"".join(pieces), np.uint8), np.arange(self.size)
+        self.ids = np.full((len(pieces), self.size), merges.none)
+        self.ids[(places > 0) & (places <= lengths[:, None])] = symbols[joined, 0]
+        self.ids[np.arange(len(pieces)), lengths] = symbols[joined[np.cumsum(lengths) - 1], 1]
+        self.before = np.tile(places - 1, (len(pieces), 1))
         self.after = self.before + 2
-        self.nodes = np.full((len(symbols), 2 * self.size), NO_PAIR)
+        self.nodes = np.full((len(pieces), 2 * self.size), NO_PAIR)
         self.nodes[:, self.size : -1] = merges.ranked(self.ids[:, :-1], self.ids[:, 1:], np.arange(self.size - 1))
         level = self.size
         while level > 1:
-            pairs = self.nodes[:, level : 2 * level].reshape(len(symbols), -1, 2)
+            pairs = self.nodes[:, level : 2 * level].reshape(len(pieces), -1, 2)
             level >>= 1
             self.nodes[:, level : 2 * level] = pairs.min(axis=2)
 
-    def merge(self) -> list[tuple[int, ...]]:
-        """Merge in every piece until no pair of it has a rank; the ids that remain."""
+    @staticmethod
+    def height(length: int) -> int:
+        """Levels of a tree for so many symbols, with room on both sides."""
+        return (length + 1).bit_length()
+
+    def merge(self) -> list[bytes]:
+        """Merge in every piece until no pair of it has a rank; the ids that remain, packed."""
         ids, before, after, nodes = self.ids, self.before, self.after, self.nodes
         rows = np.arange(len(ids))
         while len(rows := rows[nodes[rows, 1] != NO_PAIR]):
@@ -151,11 +160,13 @@ class PairTrees:
             while path[0, 0] > 1:
                 path >>= 1
                 nodes[rows, path] = np.minimum(nodes[rows, 2 * path], nodes[rows, 2 * path + 1])
-        return [tuple(row[row != self.merges.none].tolist()) for row in ids]
+        kept = ids != self.merges.none
+        packed, ends = ids[kept].astype(ID).tobytes(), (ID.itemsize * np.cumsum(kept.sum(axis=1))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 class Encoder(dict):
-    """Token ids of the pieces met so far.
+    """Token ids of the pieces met so far, packed since there are many.
 
     ``spec`` is the text of a tokenizer JSON file with a byte-level BPE model.
     """
@@ -171,24 +182,25 @@ class Encoder(dict):
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.merges = Merges(self.ids, [m.split(" ") if isinstance(m, str) else m for m in model["merges"]])
-        self.symbols = [(self.ids[s], self.ids[s + self.suffix]) for s in byte_symbols()]
+        self.symbols = np.array([(self.ids[s], self.ids[s + self.suffix]) for s in byte_symbols()])
 
     def learn(self, pieces: list[str]) -> None:
         """Merge the pieces not met before, those of like length together."""
+        found = set(pieces)
         if len(self) > MAX_CACHED_PIECES:
+            # frequent pieces are among those of any batch, and stay
+            held = {piece: self[piece] for piece in found.intersection(self)}
             self.clear()
-        by_size: dict[int, list[tuple[str, list[int]]]] = {}
-        for piece in set(pieces).difference(self):
+            self.update(held)
+        by_height: dict[int, list[tuple[str, bytes]]] = {}
+        for piece in found.difference(self):
             data = piece.encode("utf-8", "replace")
-            ids = [self.symbols[b][0] for b in data]
-            ids[-1] = self.symbols[data[-1]][1]
-            by_size.setdefault(len(ids).bit_length(), []).append((piece, ids))
-        for size, held in by_size.items():
-            step = max(1, (1 << 17) >> size)
-            for first in range(0, len(held), step):
-                part = held[first : first + step]
-                merged = PairTrees([ids for _, ids in part], self.merges).merge()
-                self.update(zip([piece for piece, _ in part], merged, strict=True))
+            by_height.setdefault(PairTrees.height(len(data)), []).append((piece, data))
+        for height, new in by_height.items():
+            step = max(1, (1 << 17) >> height)
+            for first in range(0, len(new), step):
+                names, data = zip(*new[first : first + step], strict=True)
+                self.update(zip(names, PairTrees(data, self.symbols, self.merges).merge(), strict=True))
 
     def normalize(self, text: str) -> str:
         if not self.lower:
@@ -209,23 +221,24 @@ class Encoder(dict):
         self.learn(pieces)
         return parts, owners, pieces, counts
 
-    def encode_batch(self, texts: list[str]) -> Iterator[list[tuple[int, ...]]]:
-        """For each text, the ids of its pieces in order; special tokens are kept whole."""
+    def encode_batch(self, texts: list[str]) -> Iterator[list[int]]:
+        """The ids of each text in order; special tokens are kept whole."""
         parts, owners, pieces, counts = self.split_batch(texts)
         ids = list(map(self.__getitem__, pieces))
-        out: list[list[tuple[int, ...]]] = [[] for _ in texts]
+        out: list[list[bytes]] = [[] for _ in texts]
         first = 0
         for part, owner, stop in zip(parts, owners, np.cumsum(counts).tolist(), strict=True):
             out[owner] += ids[first:stop]
             if part in self.special:
-                out[owner].append((self.special[part],))
+                out[owner].append(np.array(self.special[part], ID).tobytes())
             first = stop
-        yield from out
+        for packed in out:
+            yield np.frombuffer(b"".join(packed), ID).tolist()
 
     def count_batch(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
         parts, owners, pieces, counts = self.split_batch(texts)
-        sizes = np.fromiter(map(len, map(self.__getitem__, pieces)), np.int64, len(pieces))
+        sizes = np.fromiter(map(len, map(self.__getitem__, pieces)), np.int64, len(pieces)) // ID.itemsize
         totals = np.bincount(np.repeat(owners, counts), sizes, len(texts))
         special = [owner for part, owner in zip(parts, owners, strict=True) if part in self.special]
         return (totals + np.bincount(np.array(special, np.int64), minlength=len(texts))).astype(np.int64).tolist()
@@ -288,8 +301,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, spec: str, id_col: st
             # results leave chunk by chunk, since they are much longer than the texts
             for first, held in chunks(batch.iloc[:, 1]):
                 rows = []
-                for pieces in encoder.encode_batch(held):
-                    ids = [i for piece in pieces for i in piece]
+                for ids in encoder.encode_batch(held):
                     row = " ".join(map(str, ids)), encoder.decode(ids)
                     rows.append((len(ids), *(map(_sha256, row) if digests else row)))
                 out = pd.DataFrame(rows, columns=["n_tokens", *names])

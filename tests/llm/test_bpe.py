@@ -37,8 +37,16 @@ def test_equals_the_library(spark, documents, name):
 def test_byte_level_round_trip():
     encoder = bpe.Encoder(bpe.read_spec(path(FILES[1])))
     rows = [t or "" for t in texts()]
-    for text, pieces in zip(rows, encoder.encode_batch(rows), strict=True):
-        assert encoder.decode([i for piece in pieces for i in piece]) == text
+    for text, ids in zip(rows, encoder.encode_batch(rows), strict=True):
+        assert encoder.decode(ids) == text
+
+
+def test_dropping_cached_pieces_changes_no_ids(monkeypatch):
+    spec, rows = bpe.read_spec(path(FILES[0])), [t or "" for t in texts()]
+    expected = list(bpe.Encoder(spec).encode_batch(rows))
+    monkeypatch.setattr(bpe, "MAX_CACHED_PIECES", 5)
+    encoder = bpe.Encoder(spec)
+    assert [ids for first in range(0, len(rows), 7) for ids in encoder.encode_batch(rows[first : first + 7])] == expected
 
 
 def test_sample_documents_equal_the_library(spark, root):

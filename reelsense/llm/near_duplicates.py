@@ -61,10 +61,10 @@ def tree_nodes(texts: list[str], depth: int) -> np.ndarray:
 
 def forest(text: Column, depth: int) -> Column:
     @F.pandas_udf("array<bigint>")
-    def place(column: pd.Series) -> pd.Series:
+    def fall(column: pd.Series) -> pd.Series:
         return pd.Series([row for _, held in chunks(column) for row in tree_nodes(held, depth)], dtype=object)
 
-    return place(text)
+    return fall(text)
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -189,6 +189,11 @@ def text_key(text_col: str) -> Column:
     return F.md5(F.coalesce(F.col(text_col), F.lit("")))
 
 
+def place(doc_id: Column, key: Column) -> Column:
+    """Names a document and its text without nulls, so that deduplicating and joining share one shuffle."""
+    return F.concat_ws(":", doc_id.cast("string"), key)
+
+
 def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One row per distinct text: ``key``, ``first_id``, ``class_id``, ``kept`` and ``n_links``.
@@ -216,9 +221,9 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
                   .select("text_no", *GROUP, "block", "nodes").mapInPandas(with_own_pairs, shape))
     candidates = stored(spark, candidates, "candidates")
 
-    wanted = texts.join(candidates, "text_no", "left_semi").select("text_no", "first_id", F.col("key").alias("wanted"))
-    sets = (rows.join(stored(spark, wanted, "wanted"), F.col("id").eqNullSafe(F.col("first_id")) & (F.col("key") == F.col("wanted")))
-            .select("text_no", shingle_set("text").alias("shingles")).dropDuplicates(["text_no"]))
+    wanted = texts.join(candidates, "text_no", "left_semi").select("text_no", place(F.col("first_id"), F.col("key")).alias("place"))
+    sets = (rows.select(place(F.col("id"), F.col("key")).alias("place"), "text").dropDuplicates(["place"])
+            .join(stored(spark, wanted, "wanted"), "place").select("text_no", shingle_set("text").alias("shingles")))
     links = (candidates.join(sets, "text_no").repartition(*GROUP).sortWithinPartitions(*GROUP)
              .mapInPandas(verified(threshold), "text_no long, other long, links long"))
     links = stored(spark, links, "verified")
@@ -260,7 +265,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "do
     The document with the smallest id of the class stays.
     """
     kept = duplicate_classes(spark, docs, id_col, text_col, threshold).where("kept")
-    kept = stored(spark, kept.select(F.col("first_id").alias("_kept_id"), F.col("key").alias("_kept_key")), "kept")
-    rows = docs.withColumn("_text_key", text_key(text_col))
-    same = F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_text_key") == F.col("_kept_key"))
-    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_key"]).select(*docs.columns)
+    kept = stored(spark, kept.select(place(F.col("first_id"), F.col("key")).alias("_place")), "kept")
+    rows = docs.withColumn("_place", place(F.col(id_col), text_key(text_col))).dropDuplicates(["_place"])
+    return rows.join(kept, "_place", "left_semi").select(*docs.columns)

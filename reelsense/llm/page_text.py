@@ -179,14 +179,20 @@ def is_main(place: str) -> bool:
 
 
 @lru_cache(maxsize=4096)
-def main_slots(wrapper: str) -> frozenset[str]:
-    """Places of the wrapper's slots that hold main text.
+def open_slots(wrapper: str) -> frozenset[str]:
+    """Places of the wrapper's slots outside the surroundings."""
+    return frozenset(part for item, _ in json.loads(wrapper) for part in item.split(" ") if part.endswith(SLOT) and not is_around(part))
 
-    These are the slots outside the surroundings: those within an article or main element if
-    the wrapper has such slots, else all of them.
+
+def main_text(stream: list[tuple[str, str]], wrapper: str) -> str:
+    """Text of a page's slots outside the surroundings.
+
+    Only those within an article or main element count if the page has text there. Each page
+    decides for itself, as the pages of a host may follow several templates.
     """
-    slots = {part for item, _ in json.loads(wrapper) for part in item.split(" ") if part.endswith(SLOT) and not is_around(part)}
-    return frozenset({s for s in slots if is_main(s)} or slots)
+    slots = open_slots(wrapper)
+    found = [(place, text) for place, text in stream if text and place in slots]
+    return "\n".join([text for place, text in found if is_main(place)] or [text for _, text in found])
 
 
 def fold_streams(batch: pd.DataFrame) -> pd.DataFrame:
@@ -230,12 +236,7 @@ def extract_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id",
     """
     @F.pandas_udf("string")
     def read(column: pd.Series, wrappers: pd.Series) -> pd.Series:
-        out = []
-        for page, wrapper in zip(column, wrappers, strict=True):
-            stream = blocks(page)
-            slots = main_slots(wrapper)
-            out.append("\n".join(text for place, text in stream if text and place in slots))
-        return pd.Series(out, dtype=object)
+        return pd.Series([main_text(blocks(page), wrapper) for page, wrapper in zip(column, wrappers, strict=True)], dtype=object)
 
     wrappers = infer_wrappers(spark, pages, url_col, html_col)
     rows = pages.select(F.col(id_col), F.col(url_col), F.coalesce(F.col(html_col), F.lit("")).alias("_html"),

@@ -37,6 +37,18 @@ def test_article_without_its_surroundings(spark):
     assert page_text.extract_text(spark, pages.limit(0)).count() == 0
 
 
+def texts_of(spark, pages):
+    """Main texts of (address, page) pairs, in their order."""
+    table = spark.createDataFrame([(i, url, html, "t", "h") for i, (url, html) in enumerate(pages)], SHAPE)
+    return [r["text"] for r in page_text.extract_text(spark, table).orderBy("page_id").collect()]
+
+
+def test_a_host_with_several_templates(spark):
+    pages = [("https://a.example/1", page(["One"])), ("https://a.example/2", "<nav>Menu</nav><div><p>No article</div>"),
+             ("https://a.example/3", "<main><p>Main</main><p>Other"), (None, page(["Two"])), (None, "<p>No address")]
+    assert texts_of(spark, pages) == ["A & B\nOne", "No article", "Main", "A & B\nTwo", "No address"]
+
+
 def test_sample_pages(spark, root):
     """In the sample pages the article element holds all main text and has no nested blocks."""
     pages = read_table(spark, f"{root}/odd", "pages")

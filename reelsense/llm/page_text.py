@@ -37,12 +37,16 @@ EMPTY = set("area base br col embed hr link meta param source track wbr img inpu
 # Elements that end where the next of their kind begins.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 MAIN = {"article", "main"}
-# Elements, and words in classes, ids and roles, of what surrounds the main text.
+# Elements, and whole classes, ids and roles, of what surrounds the main text.
 AROUND = set("aside button dialog footer form head header menu nav select".split())
-AROUND_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
+AROUND_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
                    "contentinfo cookie cookies disqus footer header menu nav navbar navigation newsletter notice notices "
                    "popup promo promoted related replies reply search share sharing sidebar social sponsor sponsored "
-                   "subscribe toolbar widget".split())
+                   "subscribe toolbar widget comment-list comments-area cookie-banner cookie-notice main-nav main-menu "
+                   "related-posts share-buttons site-footer site-header site-nav social-share user-comments".split())
+# What a slot holds, by the elements around it: main text, main text if there is no other, text
+# that no element tells about, or surroundings.
+MAIN_TEXT, DOUBTFUL, UNTOLD, SURROUNDINGS = "main", "doubt", "text", "aside"
 SLOT = "#"
 LONGEST_REPEAT = 12
 FOLDS = 64
@@ -53,11 +57,21 @@ class Path:
     """The elements around a point of a page."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, str, bool, bool]] = []
-
-    def begin(self, name: str, label: str) -> None:
-        _, _, around, main = self.open[-1] if self.open else ("", "", False, False)
-        self.open.append((name, label, around or is_around(label), main or is_main(label)))
+        self.open: list[tuple[str, str, str, bool]] = []
+
+    def begin(self, name: str, label: str, names: set[str]) -> None:
+        """Enter an element with its classes, ids and roles.
+
+        Names tell surroundings apart only below the innermost article or main element. On such
+        an element or around it, they often describe the page, so its text is merely doubtful.
+        """
+        _, _, kind, named = self.open[-1] if self.open else ("", "", UNTOLD, False)
+        named = named or (name not in ("html", "body") and not AROUND_NAMES.isdisjoint(names))
+        if name in AROUND:
+            kind = SURROUNDINGS
+        elif name in MAIN and kind != SURROUNDINGS:
+            kind, named = DOUBTFUL if named or kind == DOUBTFUL else MAIN_TEXT, False
+        self.open.append((name, label, kind, named))
 
     def end(self, name: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -66,11 +80,11 @@ class Path:
                 return
 
     def place(self) -> str:
-        """The innermost elements; of those further out, only whether they are main text or around it."""
+        """What the point holds and the innermost elements around it."""
         if not self.open:
-            return "page"
-        _, _, around, main = self.open[-1]
-        return "/".join(["aside"] * around + ["main"] * main + [label for _, label, _, _ in self.open[-PLACE_DEPTH:]])
+            return UNTOLD
+        _, _, kind, named = self.open[-1]
+        return "/".join([SURROUNDINGS if named else kind, *[label for _, label, _, _ in self.open[-PLACE_DEPTH:]]])
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
@@ -100,8 +114,8 @@ def blocks(page: str) -> list[tuple[str, str]]:
             continue
         if path.open and path.open[-1][0] in ("p", name if name in SELF_CLOSING else "p"):
             path.open.pop()
-        words = sorted({w for groups in NAMES.findall(mark[4]) for w in re.findall(r"[a-z]+", "".join(groups).lower())})
-        path.begin(name, ".".join([name, *words]))
+        names = {n for groups in NAMES.findall(mark[4]) for n in "".join(groups).lower().split()}
+        path.begin(name, ".".join([name, *sorted({w for n in names for w in re.findall(r"[a-z]+", n)})]), names)
         stream.append((path.place(), ""))
     text.append(page[at:])
     end_block()
@@ -166,22 +180,14 @@ def aligned(wrapper: Wrapper, other: Wrapper) -> Wrapper:
     return out
 
 
-def is_around(place: str) -> bool:
-    for label in place.removesuffix(SLOT).split("/"):
-        name, *words = label.split(".")
-        if name in AROUND or (name not in ("html", "body") and AROUND_WORDS.intersection(words)):
-            return True
-    return False
-
-
-def is_main(place: str) -> bool:
-    return any(label.split(".")[0] in MAIN for label in place.removesuffix(SLOT).split("/"))
+def kind_of(place: str) -> str:
+    return place.removesuffix(SLOT).split("/", 1)[0]
 
 
 @lru_cache(maxsize=4096)
 def open_slots(wrapper: str) -> frozenset[str]:
     """Places of the wrapper's slots outside the surroundings."""
-    return frozenset(part for item, _ in json.loads(wrapper) for part in item.split(" ") if part.endswith(SLOT) and not is_around(part))
+    return frozenset(part for item, _ in json.loads(wrapper) for part in item.split(" ") if part.endswith(SLOT) and kind_of(part) != SURROUNDINGS)
 
 
 def main_text(stream: list[tuple[str, str]], wrapper: str) -> str:
@@ -191,8 +197,9 @@ def main_text(stream: list[tuple[str, str]], wrapper: str) -> str:
     decides for itself, as the pages of a host may follow several templates.
     """
     slots = open_slots(wrapper)
-    found = [(place, text) for place, text in stream if text and place in slots]
-    return "\n".join([text for place, text in found if is_main(place)] or [text for _, text in found])
+    found = [(kind_of(place), text) for place, text in stream if text and place in slots]
+    best = next((kind for kind in (MAIN_TEXT, DOUBTFUL) if any(k == kind for k, _ in found)), UNTOLD)
+    return "\n".join(text for kind, text in found if kind == best)
 
 
 def fold_streams(batch: pd.DataFrame) -> pd.DataFrame:

@@ -49,6 +49,14 @@ def test_a_host_with_several_templates(spark):
     assert texts_of(spark, pages) == ["A & B\nOne", "No article", "Main", "A & B\nTwo", "No address"]
 
 
+def test_names_on_and_around_an_article_do_not_exclude_it(spark):
+    pages = ["<article class='post tag-social'><p>One</article>", "<main class='no-comments'><p>Two</main>",
+             "<div class='site has-sidebar'><article><p>Three</article></div>", "<div class='site sidebar'><article class=social><p>Four</article></div>",
+             "<div class='has-sidebar'><p>Five</div><div class='x sidebar'>No</div>",
+             "<article><p>Six<div class=share>No</div></article><div class=comments><article class=comment>No</article></div>"]
+    assert texts_of(spark, [(f"https://{i}.example/", p) for i, p in enumerate(pages)]) == ["One", "Two", "Three", "Four", "Five", "Six"]
+
+
 def test_sample_pages(spark, root):
     """In the sample pages the article element holds all main text and has no nested blocks."""
     pages = read_table(spark, f"{root}/odd", "pages")

@@ -49,7 +49,8 @@ AROUND_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadc
 MAIN_TEXT, DOUBTFUL, UNTOLD, SURROUNDINGS = "main", "doubt", "text", "aside"
 SLOT = "#"
 LONGEST_REPEAT = 12
-FOLDS = 64
+# Patterns that are aligned in one go.
+FAN_IN = 32
 PLACE_DEPTH = 5
 
 
@@ -221,16 +222,26 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
 
 
+def in_parts(patterns: DataFrame) -> DataFrame:
+    """Deal the patterns of each host into a ``part`` for every ``FAN_IN`` of them."""
+    sizes = patterns.groupBy("host").agg(F.count("*").alias("n"))
+    return patterns.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("pattern"), F.ceil(F.col("n") / FAN_IN)))
+
+
 def infer_wrappers(spark: SparkSession, pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per host: ``host`` and its wrapper as ``pattern``, from all pages of the host.
 
-    Pages with the same pattern count once; the patterns of a host are aligned in parts first,
-    and then these parts, so no task gets all pages of a large host.
+    Pages with the same pattern count once. The patterns of a host are aligned in rounds, each
+    over parts of about ``FAN_IN`` patterns, so no task gets more of them on a larger host.
     """
-    patterns = pages.select(host_of(F.col(url_col)).alias("host"), page_pattern(F.coalesce(html_col, F.lit(""))).alias("pattern")).distinct()
-    shape = "host string, pattern string"
-    parts = patterns.groupBy("host", F.pmod(F.xxhash64("pattern"), F.lit(FOLDS)).alias("part")).applyInPandas(fold_streams, shape)
-    return stored(spark, parts.groupBy("host").applyInPandas(fold_streams, shape), "wrappers")
+    patterns = stored(spark, pages.select(host_of(F.col(url_col)).alias("host"), page_pattern(F.coalesce(html_col, F.lit(""))).alias("pattern"))
+                      .distinct(), "patterns")
+    while True:
+        parts = in_parts(patterns)
+        last = parts.where(F.col("n") > FAN_IN).isEmpty()
+        patterns = stored(spark, parts.groupBy("host", "part").applyInPandas(fold_streams, "host string, pattern string").distinct(), "wrappers")
+        if last:
+            return patterns
 
 
 def extract_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -72,3 +72,15 @@ def test_a_wrapper_covers_optional_and_repeated_parts():
     one = [(i, False) for i in page_text.folded(["h", "h#", "p", "p#", "f"])]
     two = [(i, False) for i in page_text.folded(["h", "h#", "ad", "ad#", "p", "p#", "p", "p#", "p", "p#", "f"])]
     assert page_text.aligned(one, two) == [("h", False), ("h#", False), ("ad", True), ("ad#", True), ("( p p# )+", False), ("f", False)]
+
+
+def test_parts_stay_small_on_a_host_with_many_patterns(spark):
+    patterns = spark.range(20_000).selectExpr("'a.example' AS host", "concat('p', id) AS pattern")
+    sizes = [r["count"] for r in page_text.in_parts(patterns).groupBy("host", "part").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 3 * page_text.FAN_IN
+
+
+def test_one_wrapper_after_several_rounds(spark):
+    pages = [(i, "https://a.example/", "".join(f"<h{1 + (i >> bit) % 2}>x</h{1 + (i >> bit) % 2}>" for bit in range(7)), "t", "h") for i in range(128)]
+    wrappers = page_text.infer_wrappers(spark, spark.createDataFrame(pages, SHAPE)).collect()
+    assert [r["host"] for r in wrappers] == ["a.example"]

@@ -4,22 +4,27 @@ A page is read as a stream of block elements and text slots, each with its place
 elements around it. Runs of equal parts are folded into repeated groups. The streams of a host
 are then aligned one after another: what agrees stays, what only some pages have becomes
 optional, and what occurs once here and often there becomes repeated. The result is a pattern
-without alternatives, the host's wrapper, whose slots are either main text or surroundings.
-Pages are aligned with their host's wrapper to read the slots of the main text.
+without alternatives, the host's wrapper.
+
+Each page is then matched with its host's wrapper. Text that all pages with a slot have there
+belongs to the template, such as menus and notices; the rest is the page's own. The main text is
+the own text in article or main elements, or else outside the elements that mark surroundings.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from reelsense.llm.stored import stored
 
@@ -51,7 +56,11 @@ SLOT = "#"
 LONGEST_REPEAT = 12
 # Patterns that are aligned in one go.
 FAN_IN = 32
+# Different pages that a slot needs before a text that they all have there counts as template.
+EVIDENCE = 4
+ROWS_AT_ONCE = 50_000
 PLACE_DEPTH = 5
+OUTLINE = StructType().add("pattern", StringType()).add("items", ArrayType(IntegerType())).add("texts", ArrayType(LongType()))
 
 
 class Path:
@@ -123,10 +132,13 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return stream
 
 
-def folded(items: list[str]) -> list[str]:
-    """Replace each run of equal parts by one repeated group, short parts first."""
+def folded(items: list[str], sizes: list[int] | None = None) -> list[str]:
+    """Replace each run of equal parts by one repeated group, short parts first.
+
+    ``sizes`` tells how many entries of a page each item covers and is kept in step.
+    """
     for width in range(1, LONGEST_REPEAT + 1):
-        out, at = [], 0
+        out, ends, at = [], [], 0
         while at < len(items):
             part, end = items[at : at + width], at + width
             while len(part) == width and items[end : end + width] == part:
@@ -137,17 +149,25 @@ def folded(items: list[str]) -> list[str]:
             else:
                 out.append(items[at])
                 at += 1
+            ends.append(at)
         items = out
+        join_sizes(sizes, ends)
     return items
 
 
-def lifted(items: list[str], groups: set[str]) -> list[str]:
+def join_sizes(sizes: list[int] | None, ends: list[int]) -> None:
+    """Add up the sizes of the items that became one, given where each new item ends."""
+    if sizes is not None and len(ends) < len(sizes):
+        sizes[:] = [sum(sizes[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+
+
+def lifted(items: list[str], groups: set[str], sizes: list[int] | None = None) -> list[str]:
     """Write a single occurrence of a part as the repeated group that it is elsewhere."""
-    for group in sorted(groups, key=len):
+    for group in sorted(groups, key=lambda g: (len(g), g)):
         part = group[2:-3].split(" ")
         if len(part) > LONGEST_REPEAT or "(" in part:
             continue
-        out, at = [], 0
+        out, ends, at = [], [], 0
         while at < len(items):
             if items[at : at + len(part)] == part:
                 out.append(group)
@@ -155,7 +175,9 @@ def lifted(items: list[str], groups: set[str]) -> list[str]:
             else:
                 out.append(items[at])
                 at += 1
+            ends.append(at)
         items = out
+        join_sizes(sizes, ends)
     return items
 
 
@@ -185,22 +207,51 @@ def kind_of(place: str) -> str:
     return place.removesuffix(SLOT).split("/", 1)[0]
 
 
+def pattern_of(stream: list[tuple[str, str]]) -> tuple[str, list[int]]:
+    """The pattern of a page, and for each entry of its stream the item that covers it."""
+    sizes = [1] * len(stream)
+    items = folded([place for place, _ in stream], sizes)
+    return json.dumps([(item, False) for item in items]), [at for at, size in enumerate(sizes) for _ in range(size)]
+
+
 @lru_cache(maxsize=4096)
-def open_slots(wrapper: str) -> frozenset[str]:
-    """Places of the wrapper's slots outside the surroundings."""
-    return frozenset(part for item, _ in json.loads(wrapper) for part in item.split(" ") if part.endswith(SLOT) and kind_of(part) != SURROUNDINGS)
+def matched(pattern: str, wrapper: str) -> list[int]:
+    """For each item of a page's pattern the item of the wrapper that it is, or -1."""
+    whole = [item for item, _ in json.loads(wrapper)]
+    items = [item for item, _ in json.loads(pattern)]
+    sizes = [1] * len(items)
+    items = folded(lifted(items, {item for item in whole if item.startswith("(")}, sizes), sizes)
+    first = {item: at for at, item in reversed(list(enumerate(whole)))}
+    found = [first.get(item, -1) for item in items]
+    for a, b, size in SequenceMatcher(None, items, whole, autojunk=False).get_matching_blocks():
+        found[a : a + size] = range(b, b + size)
+    return [at for at, size in zip(found, sizes, strict=True) for _ in range(size)]
+
+
+def digest(text: str) -> int:
+    """A 64-bit digest of a text, never 0."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True) | 1
+
+
+@lru_cache(maxsize=1024)
+def template_texts(constant: str) -> frozenset[str]:
+    return frozenset(constant.split())
 
 
-def main_text(stream: list[tuple[str, str]], wrapper: str) -> str:
-    """Text of a page's slots outside the surroundings.
+def main_text(stream: list[tuple[str, str]], wrapper: str, constant: str) -> str:
+    """The page's own text in the slots of its main text; all text there if it has none of its own.
 
-    Only those within an article or main element count if the page has text there. Each page
+    Only slots within an article or main element count if the page has text there. Each page
     decides for itself, as the pages of a host may follow several templates.
     """
-    slots = open_slots(wrapper)
-    found = [(kind_of(place), text) for place, text in stream if text and place in slots]
-    best = next((kind for kind in (MAIN_TEXT, DOUBTFUL) if any(k == kind for k, _ in found)), UNTOLD)
-    return "\n".join(text for kind, text in found if kind == best)
+    found = [(at, kind_of(place), text) for at, (place, text) in enumerate(stream) if text]
+    best = next((kind for kind in (MAIN_TEXT, DOUBTFUL) if any(k == kind for _, k, _ in found)), UNTOLD)
+    texts = [(at, text) for at, kind, text in found if kind == best]
+    if constant and texts:
+        pattern, items = pattern_of(stream)
+        slots, template = matched(pattern, wrapper), template_texts(constant)
+        texts = [(at, text) for at, text in texts if f"{slots[items[at]]}:{digest(text)}" not in template] or texts
+    return "\n".join(text for _, text in texts)
 
 
 def fold_streams(batch: pd.DataFrame) -> pd.DataFrame:
@@ -212,9 +263,31 @@ def fold_streams(batch: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": [batch["host"].iloc[0]], "pattern": [json.dumps(wrapper)]})
 
 
-@F.pandas_udf(StringType())
-def page_pattern(pages: pd.Series) -> pd.Series:
-    return pd.Series([json.dumps([(i, False) for i in folded([p for p, _ in blocks(page)])]) for page in pages], dtype=object)
+@F.pandas_udf(OUTLINE)
+def outline(pages: pd.Series) -> pd.DataFrame:
+    """The pattern of each page, and item and digest of each text outside the surroundings."""
+    rows = []
+    for page in pages:
+        stream = blocks(page)
+        pattern, items = pattern_of(stream)
+        texts = [(item, digest(text)) for item, (place, text) in zip(items, stream, strict=True) if text and kind_of(place) != SURROUNDINGS]
+        rows.append((pattern, [item for item, _ in texts], [text for _, text in texts]))
+    return pd.DataFrame(rows, columns=["pattern", "items", "texts"])
+
+
+def slot_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per page, slot and different text there, and one with text 0 per page and slot."""
+    columns = ["host", "slot", "text"]
+    for batch in batches:
+        rows: list[tuple[str, int, int]] = []
+        for host, pattern, items, texts, wrapper in batch.itertuples(index=False):
+            slots = matched(pattern, wrapper)
+            pairs = {(slots[item], text) for item, text in zip(items, texts, strict=True) if slots[item] >= 0}
+            rows += [(host, *pair) for pair in pairs | {(slot, 0) for slot, _ in pairs}]
+            if len(rows) > ROWS_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def host_of(url: Column) -> Column:
@@ -229,19 +302,28 @@ def in_parts(patterns: DataFrame) -> DataFrame:
 
 
 def infer_wrappers(spark: SparkSession, pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host: ``host`` and its wrapper as ``pattern``, from all pages of the host.
+    """One row per host: ``host``, its wrapper and the ``constant`` texts of the wrapper's slots.
 
     Pages with the same pattern count once. The patterns of a host are aligned in rounds, each
     over parts of about ``FAN_IN`` patterns, so no task gets more of them on a larger host.
     """
-    patterns = stored(spark, pages.select(host_of(F.col(url_col)).alias("host"), page_pattern(F.coalesce(html_col, F.lit(""))).alias("pattern"))
-                      .distinct(), "patterns")
+    # copies of a page count once
+    outlines = stored(spark, pages.select(host_of(F.col(url_col)).alias("host"), outline(F.coalesce(html_col, F.lit(""))).alias("page"))
+                      .select("host", "page.*").distinct(), "outlines")
+    patterns = outlines.select("host", "pattern").distinct()
     while True:
         parts = in_parts(patterns)
         last = parts.where(F.col("n") > FAN_IN).isEmpty()
         patterns = stored(spark, parts.groupBy("host", "part").applyInPandas(fold_streams, "host string, pattern string").distinct(), "wrappers")
         if last:
-            return patterns
+            break
+    wrappers = patterns.withColumnRenamed("pattern", "wrapper")
+    seen = (outlines.join(wrappers, "host").select("host", "pattern", "items", "texts", "wrapper")
+            .mapInPandas(slot_texts, "host string, slot int, text bigint").groupBy("host", "slot", "text").agg(F.count("*").alias("n")))
+    seen = stored(spark, seen.where(F.col("n") >= EVIDENCE), "slot-texts")
+    everywhere = seen.where("text <> 0").join(seen.where("text = 0").drop("text"), ["host", "slot", "n"])
+    constant = everywhere.groupBy("host").agg(F.array_join(F.collect_list(F.concat_ws(":", "slot", "text")), " ").alias("constant"))
+    return stored(spark, wrappers.join(constant, "host", "left").fillna("", ["constant"]), "templates")
 
 
 def extract_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -253,11 +335,11 @@ def extract_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id",
     Pages without an address share one wrapper. Repeated rows stay.
     """
     @F.pandas_udf("string")
-    def read(column: pd.Series, wrappers: pd.Series) -> pd.Series:
-        return pd.Series([main_text(blocks(page), wrapper) for page, wrapper in zip(column, wrappers, strict=True)], dtype=object)
+    def read(column: pd.Series, wrappers: pd.Series, constants: pd.Series) -> pd.Series:
+        return pd.Series([main_text(blocks(page), *rest) for page, *rest in zip(column, wrappers, constants, strict=True)], dtype=object)
 
     wrappers = infer_wrappers(spark, pages, url_col, html_col)
     rows = pages.select(F.col(id_col), F.col(url_col), F.coalesce(F.col(html_col), F.lit("")).alias("_html"),
                         host_of(F.col(url_col)).alias("host"))
-    return (rows.join(wrappers, "host").select(id_col, url_col, read("_html", "pattern").alias("text"))
+    return (rows.join(wrappers, "host").select(id_col, url_col, read("_html", "wrapper", "constant").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))

@@ -57,6 +57,18 @@ def test_names_on_and_around_an_article_do_not_exclude_it(spark):
     assert texts_of(spark, [(f"https://{i}.example/", p) for i, p in enumerate(pages)]) == ["One", "Two", "Three", "Four", "Five", "Six"]
 
 
+def test_text_that_all_pages_of_a_host_have_is_template(spark):
+    """The elements have no telling names here; copies of a page are no evidence."""
+    menu = "<div><ul><li>Home<li>About</ul></div><div><b>We use cookies</b></div>"
+    own = [["One"], ["Two", "Three"], ["Four"], ["Five"], ["Six", "Seven", "Eight"]]
+    pages = [("https://a.example/", f"{menu if n else menu + '<h4>Sale</h4>'}<section>{''.join(f'<p>{t}' for t in texts)}</section><div>Imprint</div>")
+             for n, texts in enumerate(own)]
+    pages += [("https://b.example/", "<p>Copy<p>of a page")] * 6
+    pages += [("https://c.example/", f"<article><p>Own {n}<p>Read more</article>") for n in range(5)]
+    found = texts_of(spark, pages)
+    assert found == ["Sale\nOne", "Two\nThree", "Four", "Five", "Six\nSeven\nEight"] + ["Copy\nof a page"] * 6 + [f"Own {n}" for n in range(5)]
+
+
 def test_sample_pages(spark, root):
     """In the sample pages the article element holds all main text and has no nested blocks."""
     pages = read_table(spark, f"{root}/odd", "pages")

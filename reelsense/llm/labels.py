@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_rows
 
     Rows are picked by a hash of their id, so a run repeats the sample. Ids and labels that
     are null are passed over, an id with several labels takes the greatest, and equal texts
-    count once. Columns: ``text`` and ``label``.
+    count once. Columns: ``text``, ``label`` and ``share``, the part of the label's rows that was taken.
     """
     known = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
              .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("label")))
     sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return pd.DataFrame({"text": [], "label": []})
+        return pd.DataFrame({"text": [], "label": [], "share": []})
     # small classes are taken whole and leave their room to the others
     room, shares = max_rows, {}
     for rank, (label, size) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
@@ -36,4 +37,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_rows
     rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
             .join(F.broadcast(picked), "_id").select("text", "label"))
     sample = rows.toPandas()
+    sample["share"] = sample["label"].map(shares)
     return sample.dropna().drop_duplicates("text").sort_values(["label", "text"], ignore_index=True)
+
+
+def sampling_shift(sample: pd.DataFrame) -> float:
+    """What to add to log odds fitted to a sample of 0/1 labels, so that they hold for all labelled rows."""
+    shares = sample.groupby("label")["share"].first()
+    return float(np.log(shares[0] / shares[1]))

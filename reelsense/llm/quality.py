@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsense.llm.labels import labelled_sample
+from reelsense.llm.labels import labelled_sample, sampling_shift
 from reelsense.llm.text_arrays import TextChunk, chunks
 
 WORD_BUCKETS = 1 << 16
@@ -113,7 +113,7 @@ class FactorisationMachine:
 
 
 def fit(sample: pd.DataFrame, epochs: int = 12, rate: float = 0.05, penalty: float = 1e-4) -> FactorisationMachine:
-    """Fit to a sample of ``text`` and 0/1 ``label`` by mini-batches with adaptive steps.
+    """Fit to a sample of ``text``, 0/1 ``label`` and its ``share`` by mini-batches with adaptive steps.
 
     Without texts of both labels, nothing can be learned and every score is 0.5.
     """
@@ -145,6 +145,7 @@ def fit(sample: pd.DataFrame, epochs: int = 12, rate: float = 0.05, penalty: flo
                 seen[used] += gradient**2
                 values[used] -= rate * gradient / np.sqrt(seen[used])
             model.bias -= rate * float(error.sum())
+    model.bias += sampling_shift(sample)
     return model
 
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsense.llm.labels import labelled_sample
+from reelsense.llm.labels import labelled_sample, sampling_shift
 from reelsense.llm.text_arrays import TextChunk, chunks, limit_batches
 
 FEATURE_BITS = 22
@@ -151,7 +151,7 @@ def label_words(sample: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray
 
 
 def fit(sample: pd.DataFrame, passes: int = 12, rate: float = 0.6, penalty: float = 2e-3) -> Tagger:
-    """Fit to a sample of ``text`` and 0/1 ``label`` by gradient steps on the tags' likelihood.
+    """Fit to a sample of ``text``, 0/1 ``label`` and its ``share`` by gradient steps on the tags' likelihood.
 
     Without texts of both labels, nothing can be learned and every score is near 0.
     """
@@ -197,7 +197,7 @@ def calibrate(model: Tagger, sample: pd.DataFrame) -> None:
         chance = 1 / (1 + np.exp(-np.clip(evidence @ slopes, -30, 30)))
         curve = (evidence * (chance * (1 - chance))[:, None]).T @ evidence + 0.1 * np.eye(3)
         slopes = slopes - np.linalg.solve(curve, evidence.T @ (chance - labels) + 0.1 * slopes)
-    model.slopes = slopes
+    model.slopes = slopes + [0, 0, sampling_shift(sample)]
 
 
 def toxicity(spark: SparkSession, text: Column, model: Tagger) -> Column:

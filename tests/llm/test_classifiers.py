@@ -63,6 +63,15 @@ def test_toxic_words_are_tagged_with_their_offsets(spark, documents, words):
         assert ("zorgle" in tagged) == ("zorgle" in text)
 
 
+def test_scores_keep_the_natural_shares_of_labels_in_a_small_sample(spark, documents):
+    """Made-up texts that tell nothing about their label, one in ten of which is 1."""
+    rng = np.random.default_rng(5)
+    docs = documents([(i, " ".join(rng.choice(["tea", "cup", "pot", "jug", "mug", "jar"], 20))) for i in range(4000)]).cache()
+    labels = spark.createDataFrame([(i, int(i % 10 == 0), int(i % 10 == 0)) for i in range(4000)], "doc_id long, quality int, toxic int")
+    for score in (quality.score_quality, toxicity.score_toxicity):
+        assert 0.03 < score(spark, docs, docs, labels, max_rows=400).toPandas()["score"].mean() < 0.25
+
+
 def test_chain_odds_equal_the_plain_recursion():
     rng = np.random.default_rng(2)
     gain, first = rng.lognormal(0, 2, 1000), rng.random(1000) < 0.02

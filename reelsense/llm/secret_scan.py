@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 DEFAULT_MAX_ROWS = 2000
 # Natural log of how much likelier a token must be as a random string: rarer than one in a million.
 DEFAULT_MARGIN = 14.0
+STRINGS_AT_ONCE = 100_000
 
 _CODES = np.full(128, len(ALPHABET), np.int64)
 _CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
@@ -47,10 +49,14 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 def transitions(strings: list[str]) -> np.ndarray:
     """Log probabilities of each character after another, smoothed; the last row begins a string."""
-    counts = np.full((len(ALPHABET) + 1, len(ALPHABET)), 0.5)
-    for string in strings:
-        codes = _CODES[np.frombuffer(string.encode("ascii"), np.uint8)]
-        np.add.at(counts, (np.concatenate(([len(ALPHABET)], codes[:-1])), codes), 1)
+    size = len(ALPHABET)
+    counts = np.full((size + 1, size), 0.5)
+    for at in range(0, len(strings), STRINGS_AT_ONCE):
+        held = [string for string in strings[at : at + STRINGS_AT_ONCE] if string]
+        codes = _CODES[np.frombuffer("".join(held).encode("ascii"), np.uint8)]
+        before = np.roll(codes, 1)
+        before[np.cumsum([0, *map(len, held)])[:-1]] = size
+        counts += np.bincount(before * size + codes, minlength=counts.size).reshape(counts.shape)
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
@@ -85,7 +91,7 @@ def labelled_strings(texts: list[str]) -> tuple[list[str], list[str]]:
     secrets, words = [], []
     for text in texts:
         secrets += [re.split(r"[\s\"':=]+", text[a:b])[-1].replace(".", "") for a, _, b in known_spans(text)]
-        words += re.findall(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?![A-Za-z0-9+/_=-])", text)[:500]
+        words += map(sys.intern, re.findall(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?![A-Za-z0-9+/_=-])", text))
     for size in (16, 36, 62, 64):
         letters = {16: "0123456789abcdef", 36: ALPHABET[26:62], 62: ALPHABET[:62], 64: ALPHABET[:64]}[size]
         secrets += ["".join(rng.choices(letters, k=40)) for _ in range(max(500, len(secrets) // 4))]
@@ -100,12 +106,17 @@ def fit(texts: list[str]) -> SecretModel:
     return SecretModel(transitions(secrets) - transitions(identifiers))
 
 
+def sampled_texts(docs: DataFrame, text_col: str, max_rows: int) -> list[str]:
+    """About ``max_rows`` different texts at most, picked by a hash of the text, in order."""
+    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    share = min(1.0, max_rows / max(1, texts.select(F.xxhash64("text")).distinct().count()))
+    picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    return sorted(r["text"] for r in picked.distinct().collect())
+
+
 def fit_documents(docs: DataFrame, text_col: str = "text", max_rows: int = DEFAULT_MAX_ROWS) -> SecretModel:
-    """Models fitted to about ``max_rows`` texts at most, picked by a hash of the text."""
-    share = min(1.0, max_rows / max(1, docs.count()))
-    text = F.col(text_col)
-    picked = docs.where(text.isNotNull() & (F.pmod(F.xxhash64(text), F.lit(1_000_003)) < share * 1_000_003))
-    return fit(sorted({r["text"] for r in picked.select(text.alias("text")).limit(2 * max_rows).collect()}))
+    """Models fitted to all words of about ``max_rows`` different texts at most."""
+    return fit(sampled_texts(docs, text_col, max_rows))
 
 
 def joined(spans: list[tuple[int, int, int]]) -> str:

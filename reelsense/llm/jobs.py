@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelsense.llm import (
     bpe,
     decontamination,
+    filter_audit,
     language,
     near_duplicates,
     page_text,
@@ -22,6 +23,7 @@ from reelsense.llm import (
     token_counts,
     top_products,
     toxicity,
+    url_filter,
 )
 from reelsense.llm.labels import in_fold
 from reelsense.session import run_dir
@@ -31,6 +33,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 # Queries of the vector search: every fiftieth id.
 QUERY_STEP = 50
+# Sites and languages of the web pages that are decided without the classifier.
+PAGE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -97,3 +101,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_text(spark, read_table(spark, folder, "pages"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_filters(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web pages to allow or block by their address."""
+    return url_filter.filter_urls(spark, read_table(spark, folder, "pages"), PAGE_RULES)

@@ -25,9 +25,9 @@ from reelsense.plans import vocabulary as V
 from reelsense.schemas import STAGING_BYTE_LIMITS
 from reelsense.session import files_under, run_dir, shared_dir
 from reelsense.sources import raw
-from reelsense.sources.staging import write_staging
 from reelsense.sources.tables import (RAW_TABLES, Staged, read_table, staged_sources,
                                      training_corpus)
+from reelsense.sources.versions import TableStore, write_table
 
 
 def _standin_warehouse(staged: Staged) -> warehouse.Warehouse:
@@ -39,71 +39,72 @@ def _scored(wh: warehouse.Warehouse) -> DataFrame:
     return warehouse.scored_reviews(wh.dim_reviews, standin_review_class)
 
 
-def _rewritten(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
-    """Write a job's table in place of the one an earlier run left, and read it back.
+def _written(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
+    """Write a new version of a job's table and read it back.
 
-    Tables lie under the shared folder, apart for each source folder.
+    Tables lie under the shared folder, apart for each source folder. Results of earlier runs
+    stay readable, and a failed run leaves the last version in place.
     """
     sources = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
-    return write_staging(table, f"{shared_dir(spark)}/reelsense/tables-{sources}/{name}")
+    return write_table(table, f"{shared_dir(spark)}/reelsense/tables-{sources}/{name}")
 
 
 # ------------------------------------------------------------------------------ staging
 
 def load_movies_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return _rewritten(spark, folder, "staging_movies", staged_sources(spark, folder).movies)
+    return _written(spark, folder, "staging_movies", staged_sources(spark, folder).movies)
 
 
 def load_reviews_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return _rewritten(spark, folder, "staging_reviews", staged_sources(spark, folder).reviews)
+    return _written(spark, folder, "staging_reviews", staged_sources(spark, folder).reviews)
 
 
 def load_credits_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return _rewritten(spark, folder, "staging_credits", staged_sources(spark, folder).credits)
+    return _written(spark, folder, "staging_credits", staged_sources(spark, folder).credits)
 
 
 def load_people_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return _rewritten(spark, folder, "staging_people", staged_sources(spark, folder).people)
+    return _written(spark, folder, "staging_people", staged_sources(spark, folder).people)
 
 
 # ---------------------------------------------------------------------------- warehouse
 
 def build_dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return _rewritten(spark, folder, "dim_dates", warehouse.dim_dates(staged_sources(spark, folder).movies))
+    return _written(spark, folder, "dim_dates", warehouse.dim_dates(staged_sources(spark, folder).movies))
 
 
 def build_dim_films(spark: SparkSession, folder: str) -> DataFrame:
-    return _rewritten(spark, folder, "dim_films", warehouse.dim_films(staged_sources(spark, folder).movies))
+    return _written(spark, folder, "dim_films", warehouse.dim_films(staged_sources(spark, folder).movies))
 
 
 def build_dim_cast(spark: SparkSession, folder: str) -> DataFrame:
     s = staged_sources(spark, folder)
-    return _rewritten(spark, folder, "dim_cast", warehouse.dim_cast(s.credits, s.people, s.movies))
+    return _written(spark, folder, "dim_cast", warehouse.dim_cast(s.credits, s.people, s.movies))
 
 
 def build_dim_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _rewritten(spark, folder, "dim_reviews", warehouse.dim_reviews(staged_sources(spark, folder).reviews))
+    return _written(spark, folder, "dim_reviews", warehouse.dim_reviews(staged_sources(spark, folder).reviews))
 
 
 def build_fact_film_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _rewritten(spark, folder, "fact_film", _standin_warehouse(staged_sources(spark, folder)).fact_film)
+    return _written(spark, folder, "fact_film", _standin_warehouse(staged_sources(spark, folder)).fact_film)
 
 
 def build_fact_cast_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _rewritten(spark, folder, "fact_cast", _standin_warehouse(staged_sources(spark, folder)).fact_cast)
+    return _written(spark, folder, "fact_cast", _standin_warehouse(staged_sources(spark, folder)).fact_cast)
 
 
 def preload_film_fact(spark: SparkSession, folder: str) -> DataFrame:
     s = staged_sources(spark, folder)
     films, revs = warehouse.dim_films(s.movies), warehouse.dim_reviews(s.reviews)
-    return _rewritten(spark, folder, "fact_film_preloaded", warehouse.fact_film_reviews(films, revs, None))
+    return _written(spark, folder, "fact_film_preloaded", warehouse.fact_film_reviews(films, revs, None))
 
 
 def preload_cast_fact(spark: SparkSession, folder: str) -> DataFrame:
     s = staged_sources(spark, folder)
     films, revs = warehouse.dim_films(s.movies), warehouse.dim_reviews(s.reviews)
     cast = warehouse.dim_cast(s.credits, s.people, s.movies)
-    return _rewritten(spark, folder, "fact_cast_preloaded", warehouse.fact_cast_reviews(cast, films, revs, None))
+    return _written(spark, folder, "fact_cast_preloaded", warehouse.fact_cast_reviews(cast, films, revs, None))
 
 
 def apply_review_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +112,7 @@ def apply_review_classes(spark: SparkSession, folder: str) -> DataFrame:
     seeded = preload_film_fact(spark, folder)
     revs = warehouse.dim_reviews(staged_sources(spark, folder).reviews)
     updates = warehouse.require_unique_keys(warehouse.standin_scores(revs))
-    return _rewritten(spark, folder, "fact_film_updated", warehouse.apply_review_classes(seeded, updates))
+    return _written(spark, folder, "fact_film_updated", warehouse.apply_review_classes(seeded, updates))
 
 
 # ------------------------------------------------------------------------------ reports
@@ -190,33 +191,28 @@ def best_film(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All report sections from one pass over the reviews.
+    """All report sections, from a written and checked warehouse.
 
-    Per-film totals (one row per film) and per-title scores are checkpointed once; the
-    rankings, the score maxima, the cast sums and the yearly sums all read them instead of
-    each re-aggregating the review table. The report is also published as datasets of its
-    own, but only if the gating checks pass.
+    The report is also published as datasets of its own, but only if the gating checks pass.
     """
     run, checked, verdicts = _checked_build(spark, folder)
+    report = R.build_report(spark, checked)
     if quality.gate_open(verdicts):
-        R.publish_report(spark, checked, f"{run}/report", dt.datetime.now(dt.timezone.utc))
-    wh = _standin_warehouse(staged_sources(spark, folder))
-    shared_dir(spark)
-    totals = reports.film_totals(wh.dim_films, _scored(wh)).checkpoint()
-    films = reports.normalize_sentiment(
-        reports.film_sentiment(wh.dim_films, None, totals=totals)).checkpoint()
-    cast = reports.normalize_sentiment(
-        reports.cast_sentiment(wh.dim_cast, wh.dim_films, None, totals=totals))
-    years = reports.year_sentiment(wh.dim_films, None, totals=totals)
-    return reports.report_sections(reports.top_films(films), reports.worst_films(films),
-                                   reports.top_cast(cast), years)
+        R.publish_report(spark, checked, f"{run}/report", dt.datetime.now(dt.timezone.utc), report=report)
+    return report.sections
 
 
 # ------------------------------------------------------------------------------- checks
 
-def _standin_build(spark: SparkSession, folder: str):
-    s = staged_sources(spark, folder)
-    return s, _standin_warehouse(s)
+def _standin_build(spark: SparkSession, folder: str) -> tuple[Staged, warehouse.Warehouse]:
+    """The written warehouse of the folder's sources, built once for as long as they stay the same."""
+    files = [files_under(spark, f"{folder.rstrip('/')}/{name}.parquet") for name in RAW_TABLES[:4]]
+    key = hashlib.sha256(repr(files).encode()).hexdigest()[:12]
+    staged, store = staged_sources(spark, folder), TableStore(spark, f"{shared_dir(spark)}/reelsense/standin-warehouse-{key}")
+    if store.version == 0:
+        warehouse.write_warehouse(_standin_warehouse(staged), store)
+        store.publish()
+    return staged, warehouse.read_warehouse(store)
 
 
 def missing_review_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,37 +296,13 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_constraints(wh.tables()).summary
 
 
-def all_checks(s: Staged, wh: warehouse.Warehouse) -> list[quality.CheckResult]:
-    """Every count and existence check of one warehouse build, gates first."""
-    return [
-        quality.check_reviews_in_film_fact(wh.dim_reviews, wh.fact_film),
-        quality.check_cast_in_cast_fact(wh.dim_cast, wh.dim_reviews, wh.fact_cast),
-        quality.check_date_count(s.movies, wh.dim_dates),
-        quality.check_film_count(s.movies, wh.dim_films),
-        quality.check_review_count(s.reviews, wh.dim_reviews),
-        quality.check_cast_count(s.credits, s.people, s.movies, wh.dim_cast),
-        quality.check_film_fact_count(wh.dim_films, wh.dim_reviews, wh.fact_film),
-        quality.check_cast_fact_count(wh.dim_cast, wh.dim_reviews, wh.fact_cast),
-        quality.check_films_in_facts(wh.dim_films, wh.dim_reviews, wh.fact_film),
-        quality.check_reviews_in_facts(wh.dim_reviews, wh.fact_film),
-        quality.check_cast_in_facts(wh.dim_cast, wh.dim_reviews, wh.fact_cast),
-    ]
-
-
 def _checked_build(spark: SparkSession, folder: str) -> tuple[str, warehouse.Warehouse, DataFrame]:
-    """A run folder with staging, warehouse and the verdicts of all checks on them.
-
-    Tables are written once and reread, so the checks scan stored tables instead of each
-    rebuilding the star schema (the cast fact above all).
-    """
-    run = run_dir(spark, "checked-warehouse")
-    raw_tables = {name: read_table(spark, folder, name)
-                  for name in ("movies", "reviews", "credits", "people")}
-    s = Staged(**R.stage_all(raw_tables, f"{run}/staging"))
-    wh = warehouse.write_warehouse(_standin_warehouse(s), f"{run}/warehouse")
-    classes = quality.check_class_domain(quality.sentiment_classes(wh.fact_film, wh.fact_cast))
-    verdicts = quality.quality_gate(all_checks(s, wh), classes, quality.check_constraints(wh.tables()))
-    return run, wh, write_staging(verdicts, f"{run}/checks")
+    """A run folder, the written warehouse and the verdicts of all checks on it."""
+    run, (staged, wh) = run_dir(spark, "checked-warehouse"), _standin_build(spark, folder)
+    store = TableStore(spark, f"{run}/tables")
+    verdicts = R.run_checks(staged, wh, store)
+    store.publish()
+    return run, wh, verdicts
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -484,7 +456,7 @@ def fetch_source_files(spark: SparkSession, folder: str, dest: str | None = None
             files.append((url, f"{dest}/{name}.parquet{url.partition(f'/{name}.parquet')[2]}"))
     manifest = spark.createDataFrame(files, "url string, dest string")
     # the report is written, since reading it again must not copy again
-    return write_staging(raw.fetch_files(manifest, force), run_dir(spark, "copy-report"))
+    return write_table(raw.fetch_files(manifest, force), run_dir(spark, "copy-report"))
 
 
 # ------------------------------------------------------------------ scoring and refresh
@@ -519,4 +491,4 @@ def warehouse_refresh(spark: SparkSession, folder: str, run: str | None = None)
 
 __all__ = [n for n, v in list(globals().items())
            if callable(v) and not n.startswith("_") and getattr(v, "__module__", None) == __name__
-           and n not in ("all_checks", "trained_classifier")]
+           and n != "trained_classifier"]

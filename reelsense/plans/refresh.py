@@ -1,12 +1,11 @@
 """The whole warehouse job and report publishing.
 
-A refresh writes everything under one new run folder, so a stopped run leaves nothing
-half-published and a rerun starts clean:
+A refresh keeps everything under one run folder. Its tables are versions of a ``TableStore``, so a
+stopped run leaves nothing half-published and a rerun replaces whole tables:
 
-    <run>/staging/{movies,reviews,credits,people}   typed staging tables
-    <run>/scores                                     one class per distinct review id
-    <run>/warehouse/<table>                          four dimensions and two facts
-    <run>/checks                                     every check verdict of the run
+    <run>/tables                                     typed staging tables, one class per distinct
+                                                     review id, four dimensions, two facts, and
+                                                     every check verdict
     <run>/report/sentiment-<epoch>/<section>         published only if the gate is open
     <run>/_SUCCESS_REFRESH                           written last
 
@@ -26,6 +25,8 @@ from reelsense.plans import classifier as C
 from reelsense.plans import quality, reports, warehouse
 from reelsense.session import shared_dir
 from reelsense.sources import staging as S
+from reelsense.sources.tables import Staged
+from reelsense.sources.versions import TableStore
 
 
 @dataclass
@@ -36,45 +37,74 @@ class RefreshResult:
     published: str | None
 
 
-def stage_all(raw: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Stage and write the four sources; each staging table is dropped and recreated."""
-    staged = {
-        "movies": S.stage_movies(raw["movies"]),
-        "reviews": S.stage_reviews(raw["reviews"]),
-        "credits": S.stage_credits(raw["credits"]),
-        "people": S.stage_people(raw["people"]),
-    }
-    return {name: S.write_staging(df, f"{folder}/{name}") for name, df in staged.items()}
+def stage_all(raw: dict[str, DataFrame], store: TableStore) -> Staged:
+    """Stage and write the four sources; each staging table is replaced as a whole."""
+    stage = {"movies": S.stage_movies, "reviews": S.stage_reviews, "credits": S.stage_credits, "people": S.stage_people}
+    return Staged(**{name: store.replace(f"staging_{name}", stage[name](raw[name])) for name in stage})
+
+
+def run_checks(staged: Staged, wh: warehouse.Warehouse, store: TableStore) -> DataFrame:
+    """Write the verdicts of every check on one written build, gates first."""
+    results = [
+        quality.check_reviews_in_film_fact(wh.dim_reviews, wh.fact_film),
+        quality.check_cast_in_cast_fact(wh.dim_cast, wh.dim_reviews, wh.fact_cast),
+        quality.check_date_count(staged.movies, wh.dim_dates),
+        quality.check_film_count(staged.movies, wh.dim_films),
+        quality.check_review_count(staged.reviews, wh.dim_reviews),
+        quality.check_cast_count(staged.credits, staged.people, staged.movies, wh.dim_cast),
+        quality.check_film_fact_count(wh.dim_films, wh.dim_reviews, wh.fact_film),
+        quality.check_cast_fact_count(wh.dim_cast, wh.dim_reviews, wh.fact_cast),
+        quality.check_films_in_facts(wh.dim_films, wh.dim_reviews, wh.fact_film),
+        quality.check_reviews_in_facts(wh.dim_reviews, wh.fact_film),
+        quality.check_cast_in_facts(wh.dim_cast, wh.dim_reviews, wh.fact_cast),
+    ]
+    classes = quality.check_class_domain(quality.sentiment_classes(wh.fact_film, wh.fact_cast))
+    return store.replace("checks", quality.quality_gate(results, classes, quality.check_constraints(wh.tables())))
+
+
+@dataclass
+class Report:
+    """Scores per title (``films``), and the rankings and yearly sums drawn from the facts."""
+
+    films: DataFrame
+    sections: DataFrame
+
+
+def build_report(spark: SparkSession, wh: warehouse.Warehouse) -> Report:
+    """The report of a written warehouse; each fact is read once for it."""
+    shared_dir(spark)
+    # Per-title and per-name scores are read by several sections (rankings, maxima, best
+    # film, density); checkpointing them keeps the facts to one scan each.
+    films = reports.normalize_sentiment(
+        reports.film_sentiment_from_facts(wh.fact_film, wh.dim_films)).checkpoint()
+    cast = reports.normalize_sentiment(
+        reports.cast_sentiment_from_facts(wh.fact_cast, wh.dim_cast)).checkpoint()
+    years = reports.year_sentiment_from_facts(wh.fact_film, wh.dim_dates)
+    return Report(films, reports.report_sections(
+        reports.top_films(films), reports.worst_films(films), reports.top_cast(cast), years).checkpoint())
 
 
 def publish_report(spark: SparkSession, wh: warehouse.Warehouse, folder: str,
-                   run_ts: dt.datetime, fmt: str = "parquet") -> str:
+                   run_ts: dt.datetime, fmt: str = "parquet", report: Report | None = None) -> str:
     """Write the report datasets under ``folder/sentiment-<epoch seconds of run_ts>``.
 
+    ``report`` is what ``build_report`` gives for ``wh``, if it is at hand.
+
     Sections (top_films, worst_films, top_cast, years) each become one dataset, with the
     title (dated ``run_ts``, in UTC unless it names a zone, naming the best film) and the density series beside them.
     """
-    shared_dir(spark)
     run_ts = run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=dt.timezone.utc)
     ts = spark.range(1).select(F.lit(run_ts).cast("timestamp").alias("ts"))
     epoch = ts.select(report_epoch(F.col("ts"))).first()[0]
     out = f"{folder}/sentiment-{epoch}"
-    # Per-title and per-name scores are read by several sections (rankings, maxima, best
-    # film, density); checkpointing them keeps the facts to one scan each.
-    films = reports.normalize_sentiment(
-        reports.film_sentiment_from_facts(wh.fact_film, wh.dim_films)).checkpoint()
-    cast = reports.normalize_sentiment(
-        reports.cast_sentiment_from_facts(wh.fact_cast, wh.dim_cast)).checkpoint()
-    years = reports.year_sentiment_from_facts(wh.fact_film, wh.dim_dates)
-    sections = reports.report_sections(reports.top_films(films), reports.worst_films(films),
-                                       reports.top_cast(cast), years)
-    sections.write.mode("overwrite").partitionBy("section").format(fmt).save(f"{out}/sections")
-    best = reports.best_film(films).select("title").scalar()
+    report = report or build_report(spark, wh)
+    report.sections.write.mode("overwrite").partitionBy("section").format(fmt).save(f"{out}/sections")
+    best = reports.best_film(report.films).select("title").scalar()
     title = ts.select(F.concat(F.lit("Movie review sentiment report "),
                                report_title_date(F.col("ts"))).alias("title"),
                       best.alias("best_film"))
     title.write.mode("overwrite").format(fmt).save(f"{out}/title")
-    reports.sentiment_density(films).write.mode("overwrite").format(fmt).save(f"{out}/density")
+    reports.sentiment_density(report.films).write.mode("overwrite").format(fmt).save(f"{out}/density")
     return out
 
 
@@ -86,32 +116,13 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], clf: C.SavedClassifi
     is scored once with ``clf``; both facts are written already scored. With ``strict``, any
     failed check raises after the verdicts are written.
     """
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    staged = stage_all(raw, f"{run}/staging")
-    scores = C.classify_reviews(clf, raw["reviews"])
-    scores.write.mode("overwrite").parquet(f"{run}/scores")
-    scores = spark.read.parquet(f"{run}/scores")
-    built = warehouse.build_warehouse(staged["movies"], staged["reviews"], staged["credits"],
-                                      staged["people"], scores)
-    wh = warehouse.write_warehouse(built, f"{run}/warehouse")
-
-    results = [
-        quality.check_reviews_in_film_fact(wh.dim_reviews, wh.fact_film),
-        quality.check_cast_in_cast_fact(wh.dim_cast, wh.dim_reviews, wh.fact_cast),
-        quality.check_date_count(staged["movies"], wh.dim_dates),
-        quality.check_film_count(staged["movies"], wh.dim_films),
-        quality.check_review_count(staged["reviews"], wh.dim_reviews),
-        quality.check_cast_count(staged["credits"], staged["people"], staged["movies"], wh.dim_cast),
-        quality.check_film_fact_count(wh.dim_films, wh.dim_reviews, wh.fact_film),
-        quality.check_cast_fact_count(wh.dim_cast, wh.dim_reviews, wh.fact_cast),
-        quality.check_films_in_facts(wh.dim_films, wh.dim_reviews, wh.fact_film),
-        quality.check_reviews_in_facts(wh.dim_reviews, wh.fact_film),
-        quality.check_cast_in_facts(wh.dim_cast, wh.dim_reviews, wh.fact_cast),
-    ]
-    classes = quality.check_class_domain(quality.sentiment_classes(wh.fact_film, wh.fact_cast))
-    gate = quality.quality_gate(results, classes, quality.check_constraints(wh.tables()))
-    gate.write.mode("overwrite").parquet(f"{run}/checks")
-    gate = spark.read.parquet(f"{run}/checks")
+    run_ts, store = run_ts or dt.datetime.now(dt.timezone.utc), TableStore(spark, f"{run}/tables")
+    staged = stage_all(raw, store)
+    scores = store.replace("scores", C.classify_reviews(clf, raw["reviews"]))
+    wh = warehouse.write_warehouse(warehouse.build_warehouse(
+        staged.movies, staged.reviews, staged.credits, staged.people, scores), store)
+    gate = run_checks(staged, wh, store)
+    store.publish()
 
     published = None
     if quality.gate_open(gate):

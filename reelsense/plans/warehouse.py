@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelsense.functions.scalars import date_parts, standin_review_class
 from reelsense.operators.joins import salted_join
 from reelsense.schemas import ACTING_CATEGORIES, WAREHOUSE_TABLES
+from reelsense.sources.versions import TableStore
 
 
 def dim_dates(movies: DataFrame) -> DataFrame:
@@ -106,18 +107,18 @@ def fact_film_reviews(films: DataFrame, reviews: DataFrame, scores: Scores) -> D
 
 
 def fact_cast_reviews(cast: DataFrame, films: DataFrame, reviews: DataFrame,
-                      scores: Scores) -> DataFrame:
+                      scores: Scores, by_film: bool = False) -> DataFrame:
     """One row per (cast row, film row, review row) sharing film_id.
 
     Credits meet film rows first (credit grain), then the skewed review side joins with
-    hot film ids split across salts.
+    hot film ids split across salts. ``by_film`` adds the film id that a row comes from.
     """
     credit_films = cast.select("cast_id", "film_id").join(
         films.select("film_id", "date_id"), "film_id")
     scored = scored_reviews(reviews, scores).where(F.col("film_id").isNotNull())
     joined = salted_join(scored, credit_films, "film_id")
     return joined.select("date_id", "cast_id", "review_id",
-                         F.col("review_sentiment_class").cast("int"))
+                         F.col("review_sentiment_class").cast("int"), *["film_id"] * by_film)
 
 
 def apply_review_classes(fact: DataFrame, updates: DataFrame, key: str = "review_id",
@@ -189,13 +190,12 @@ def build_warehouse(movies: DataFrame, reviews: DataFrame, credits: DataFrame,
     )
 
 
-def write_warehouse(wh: Warehouse, folder: str) -> Warehouse:
-    """Write every table to ``folder/<table>`` (each fully rewritten) and reread them."""
-    spark = wh.dim_dates.sparkSession
-    out = {}
+def write_warehouse(wh: Warehouse, store: TableStore) -> Warehouse:
+    """Write every table anew to ``store`` and read them back; publishing is left to the caller."""
     for name, df in wh.tables().items():
-        spec = WAREHOUSE_TABLES[name]
-        df.select(*[c for c, _ in spec.columns]).write.mode("overwrite").parquet(f"{folder}/{name}")
-        out[name] = spark.read.parquet(f"{folder}/{name}")
-    return Warehouse(out["dim_dates"], out["dim_films"], out["dim_cast"], out["dim_reviews"],
-                     out["fact_film_review_sentiments"], out["fact_cast_review_sentiments"])
+        store.replace(name, df.select(*[c for c, _ in WAREHOUSE_TABLES[name].columns]))
+    return read_warehouse(store)
+
+
+def read_warehouse(store: TableStore) -> Warehouse:
+    return Warehouse(*[store.read(name) for name in WAREHOUSE_TABLES])

@@ -3,7 +3,7 @@
 Each ``stage_*`` function takes a raw DataFrame as a reader produced it (JSON lines bound by
 field name, tab-separated text bound by position, or a Parquet copy of either) and returns
 the staging table: fixed columns and types, missing-value markers mapped to NULL, nothing
-trimmed or case-folded. ``write_staging`` replaces a staging table as a whole.
+trimmed or case-folded.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ BLANK_PATTERN = r"^\s*$"
 def parse_release_date(raw: Column) -> Column:
     """Blank text becomes NULL, ``YYYY-MM-DD`` becomes that day at midnight.
 
-    Anything else raises when the row is evaluated, which fails the whole load; since
-    staging tables are written to a fresh location, a failed load writes nothing.
+    Anything else raises when the row is evaluated, which fails the whole load. Tables are
+    written as new versions, so the last good one stays.
     """
     text = raw.cast("string")
     valid = text.rlike(DATE_PATTERN) & F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).isNotNull()
@@ -87,9 +87,3 @@ def stage_training_corpus(raw: DataFrame) -> DataFrame:
     return (raw.where(F.col("text").isNotNull() & label.isin("0", "1"))
             .select(F.col("row_no").cast("bigint"), F.col("text").cast("string"),
                     label.cast("int").alias("sentiment")))
-
-
-def write_staging(df: DataFrame, path: str) -> DataFrame:
-    """Drop and recreate a staging table at ``path``; returns the reread table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -24,6 +24,7 @@ from reelsense.functions.scalars import report_epoch, report_title_date
 from reelsense.plans import classifier as C
 from reelsense.plans import quality, reports, warehouse
 from reelsense.session import shared_dir
+from reelsense.sources import raw
 from reelsense.sources import staging as S
 from reelsense.sources.tables import Staged
 from reelsense.sources.versions import TableStore
@@ -37,10 +38,10 @@ class RefreshResult:
     published: str | None
 
 
-def stage_all(raw: dict[str, DataFrame], store: TableStore) -> Staged:
+def stage_all(sources: dict[str, DataFrame], store: TableStore) -> Staged:
     """Stage and write the four sources; each staging table is replaced as a whole."""
     stage = {"movies": S.stage_movies, "reviews": S.stage_reviews, "credits": S.stage_credits, "people": S.stage_people}
-    return Staged(**{name: store.replace(f"staging_{name}", stage[name](raw[name])) for name in stage})
+    return Staged(**{name: store.replace(f"staging_{name}", stage[name](sources[name])) for name in stage})
 
 
 def run_checks(staged: Staged, wh: warehouse.Warehouse, store: TableStore) -> DataFrame:
@@ -108,17 +109,17 @@ def publish_report(spark: SparkSession, wh: warehouse.Warehouse, folder: str,
     return out
 
 
-def refresh(spark: SparkSession, raw: dict[str, DataFrame], clf: C.SavedClassifier, run: str,
+def refresh(spark: SparkSession, sources: dict[str, DataFrame], clf: C.SavedClassifier, run: str,
             run_ts: dt.datetime | None = None, strict: bool = False) -> RefreshResult:
     """Load, score, build, check and (if the gate opens) publish, all under ``run``.
 
-    ``raw`` holds the raw movies, reviews, credits and people tables. Every distinct review
+    ``sources`` holds the raw movies, reviews, credits and people tables. Every distinct review
     is scored once with ``clf``; both facts are written already scored. With ``strict``, any
     failed check raises after the verdicts are written.
     """
     run_ts, store = run_ts or dt.datetime.now(dt.timezone.utc), TableStore(spark, f"{run}/tables")
-    staged = stage_all(raw, store)
-    scores = store.replace("scores", C.classify_reviews(clf, raw["reviews"]))
+    staged = stage_all(sources, store)
+    scores = store.replace("scores", C.classify_reviews(clf, sources["reviews"]))
     wh = warehouse.write_warehouse(warehouse.build_warehouse(
         staged.movies, staged.reviews, staged.credits, staged.people, scores), store)
     gate = run_checks(staged, wh, store)
@@ -134,3 +135,19 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], clf: C.SavedClassifi
     spark.createDataFrame([(run_ts, published)], "run_ts timestamp, report string") \
         .write.mode("overwrite").json(f"{run}/_SUCCESS_REFRESH")
     return RefreshResult(run, wh, gate, published)
+
+
+def refresh_from_files(spark: SparkSession, movies: str, reviews: str, credits: str, people: str,
+                       clf: C.SavedClassifier, run: str, run_ts: dt.datetime | None = None) -> RefreshResult:
+    """The whole refresh from the forms in which the sources are published.
+
+    ``movies`` and ``reviews`` name ZIP archives of JSON lines, ``credits`` and ``people``
+    tab-separated text files, gzipped or not; each may be a file, a folder or a pattern. Archives
+    are unpacked side by side into the run folder. Into how many files a source is split makes no
+    difference.
+    """
+    return refresh(spark, {
+        "movies": raw.read_movies_json(spark, raw.unpacked(spark, movies, f"{run}/unpacked/movies")),
+        "reviews": raw.read_reviews_json(spark, raw.unpacked(spark, reviews, f"{run}/unpacked/reviews")),
+        "credits": raw.read_credits_tsv(spark, credits),
+        "people": raw.read_people_tsv(spark, people)}, clf, run, run_ts)

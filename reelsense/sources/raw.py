@@ -16,26 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsense.schemas import CREDITS_COLUMNS, MOVIES_RAW_SCHEMA, PEOPLE_COLUMNS, REVIEWS_RAW_SCHEMA
+from reelsense.sources.versions import write_table
 
 COPY_REPORT_SCHEMA = "url string, dest string, bytes bigint, status string"
 UNZIP_REPORT_SCHEMA = "archive string, member string, dest string, bytes bigint"
 _CHUNK = 8 << 20
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType,
+def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.StructType,
                     mode: str = "FAILFAST") -> DataFrame:
     """JSON-lines records bound by field name to ``schema``; extra fields are ignored.
 
     Dates arrive as text and are parsed by staging, where blank values become NULL.
     """
-    return spark.read.schema(schema).option("mode", mode).json(path)
+    return spark.read.schema(schema).option("mode", mode).option("recursiveFileLookup", "true").json(path)
 
 
-def read_movies_json(spark: SparkSession, path: str) -> DataFrame:
+def read_movies_json(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_json_lines(spark, path, MOVIES_RAW_SCHEMA)
 
 
-def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
+def read_reviews_json(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_json_lines(spark, path, REVIEWS_RAW_SCHEMA)
 
 
@@ -71,7 +72,7 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias("row_no"), "text", "sentiment")
 
 
-def infer_json(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def infer_json(spark: SparkSession, path: str | list[str], sampling_ratio: float = 1.0) -> DataFrame:
     """JSON lines with column names and types inferred from the records, for exploration."""
     return spark.read.option("samplingRatio", sampling_ratio).json(path)
 
@@ -103,8 +104,9 @@ def one_per_task(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(placed, df.schema)
 
 
-def _unzip_partition(dest_folder: str, chunk: int = _CHUNK):
+def _unzip_partition(dest_folder: str, member: str | None, apart: bool, chunk: int = _CHUNK):
     def run(batches):
+        import posixpath
         import zipfile as zf_mod
 
         import pandas as pd_mod
@@ -119,33 +121,60 @@ def _unzip_partition(dest_folder: str, chunk: int = _CHUNK):
             out = []
             for archive in pdf["path"]:
                 src_fs, src_path = open_fs(archive)
-                dst_fs, dst_root = open_fs(dest_folder)
+                folder = dest_folder.rstrip("/") + (f"/{archive.rsplit('/', 1)[-1]}" if apart else "")
+                dst_fs, dst_root = open_fs(folder)
                 dst_fs.create_dir(dst_root, recursive=True)
                 with src_fs.open_input_file(src_path) as raw, zf_mod.ZipFile(raw) as zf:
                     for info in zf.infolist():
-                        if info.is_dir():
+                        if info.is_dir() or member not in (None, info.filename):
                             continue
+                        if posixpath.normpath(f"/{info.filename}") != f"/{info.filename}":
+                            raise ValueError(f"{archive} has a member outside its folder: {info.filename}")
                         target = f"{dst_root}/{info.filename}"
                         dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                         size = 0
-                        with zf.open(info) as member, dst_fs.open_output_stream(target) as dst:
-                            while block := member.read(chunk):
+                        with zf.open(info) as packed, dst_fs.open_output_stream(target) as dst:
+                            while block := packed.read(chunk):
                                 dst.write(block)
                                 size += len(block)
-                        out.append((archive, info.filename,
-                                    f"{dest_folder.rstrip('/')}/{info.filename}", size))
+                        out.append((archive, info.filename, f"{folder}/{info.filename}", size))
             yield pd_mod.DataFrame(out, columns=["archive", "member", "dest", "bytes"])
     return run
 
 
-def unzip_archives(spark: SparkSession, path: str, dest_folder: str) -> DataFrame:
-    """Write every member of every ZIP archive under ``path`` to ``dest_folder/<member>``.
+def unzip_archives(spark: SparkSession, path: str, dest_folder: str, member: str | None = None,
+                   apart: bool = False) -> DataFrame:
+    """Write the members of every ZIP archive under ``path`` to ``dest_folder/<member>``.
 
-    One archive per task; members stream from the archive to the destination. Returns one
-    row per member written (archive, member, dest, bytes).
+    One archive per task; members stream from the archive to the destination. With ``member``,
+    only the member of exactly that name is written. ``apart`` gives each archive a folder of its
+    own, for archives that share member names. A name that leads out of the folder is an error.
+    Returns one row per member written (archive, member, dest, bytes).
     """
     paths = one_per_task(_file_paths(spark, path))
-    return paths.mapInPandas(_unzip_partition(dest_folder), UNZIP_REPORT_SCHEMA)
+    return paths.mapInPandas(_unzip_partition(dest_folder, member, apart), UNZIP_REPORT_SCHEMA)
+
+
+def unpacked(spark: SparkSession, path: str, dest_folder: str, member: str | None = None) -> list[str]:
+    """Unpack archives, each into its own folder, and return the folders that now hold files.
+
+    A ``member`` that no archive holds is an error.
+    """
+    report = write_table(unzip_archives(spark, path, dest_folder, member, apart=True), f"{dest_folder.rstrip('/')}-report")
+    # one name per archive
+    archives = [r[0] for r in report.select(F.regexp_extract("archive", "[^/]*$", 0)).distinct().collect()]
+    if member is not None and not archives:
+        raise FileNotFoundError(f"no archive under {path} has a member {member}")
+    return [f"{dest_folder.rstrip('/')}/{archive}" for archive in sorted(archives)]
+
+
+def read_archive_member(spark: SparkSession, path: str, member: str, staging_folder: str) -> DataFrame:
+    """The JSON-lines records of one member over all ZIP archives under ``path``.
+
+    The name must match exactly. Names and types of the columns are inferred from all records, so
+    archives may differ in the fields they fill. Text stays text, whatever it looks like.
+    """
+    return infer_json(spark, [f"{folder}/{member}" for folder in unpacked(spark, path, staging_folder, member)])
 
 
 def _fetch_partition(force: bool, chunk: int = _CHUNK):
@@ -210,7 +239,7 @@ def read_zipped_csv(spark: SparkSession, archive: str, member: str, staging_fold
     member is read as ``read_training_csv`` reads it: with its header, quoted multi-line
     fields kept, malformed lines skipped.
     """
-    report = unzip_archives(spark, archive, staging_folder).where(F.col("member") == member)
+    report = write_table(unzip_archives(spark, archive, staging_folder, member), f"{staging_folder.rstrip('/')}-report")
     paths = [r["dest"] for r in report.select("dest").collect()]
     if not paths:
         raise FileNotFoundError(f"{archive} has no member {member}")

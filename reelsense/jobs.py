@@ -158,6 +158,23 @@ def cast_sentiment_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cast_sentiment_by_year(wh.dim_cast, wh.dim_films, _scored(wh))
 
 
+def sentiment_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Review sentiment from the grand total down to single release days."""
+    wh = _standin_warehouse(staged_sources(spark, folder))
+    return reports.sentiment_rollup(wh.dim_films, _scored(wh))
+
+
+def votes_and_sentiment_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether films that get good votes also get good reviews, per release year."""
+    return reports.votes_and_sentiment_by_year(staged_sources(spark, folder).movies, year_sentiment(spark, folder))
+
+
+def genre_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Which genres reviewers like best."""
+    s = staged_sources(spark, folder)
+    return reports.genre_sentiment(s.movies, _scored(_standin_warehouse(s)))
+
+
 def year_sentiment_wide(spark: SparkSession, folder: str) -> DataFrame:
     return reports.year_sentiment_wide(year_sentiment(spark, folder))
 
@@ -186,6 +203,13 @@ def top_cast(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_cast(cast_sentiment_normalized(spark, folder))
 
 
+def top_cast_films(spark: SparkSession, folder: str) -> DataFrame:
+    """The films whose reviews earned the ten best cast names their scores."""
+    wh = _standin_warehouse(staged_sources(spark, folder))
+    shared_dir(spark)
+    return reports.top_cast_films(top_cast(spark, folder).checkpoint(), wh.dim_cast, wh.dim_films, _scored(wh))
+
+
 def best_film(spark: SparkSession, folder: str) -> DataFrame:
     return reports.best_film(film_sentiment_normalized(spark, folder))
 
@@ -296,6 +320,11 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_constraints(wh.tables()).summary
 
 
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per declared reference that point at nothing."""
+    return quality.check_references(_standin_build(spark, folder)[1].tables()).summary
+
+
 def _checked_build(spark: SparkSession, folder: str) -> tuple[str, warehouse.Warehouse, DataFrame]:
     """A run folder, the written warehouse and the verdicts of all checks on it."""
     run, (staged, wh) = run_dir(spark, "checked-warehouse"), _standin_build(spark, folder)

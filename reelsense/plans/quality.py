@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.operators.joins import missing_values, not_in
-from reelsense.schemas import WAREHOUSE_TABLES, TableSpec
+from reelsense.schemas import REFERENCES, WAREHOUSE_TABLES, TableSpec
 
 SUMMARY_SCHEMA = "check_name string, expected bigint, actual bigint, passed boolean"
 GATING_CHECKS = ("check_reviews_in_film_fact", "check_cast_in_cast_fact")
@@ -287,6 +287,31 @@ def check_constraints(tables: dict[str, DataFrame]) -> ConstraintReport:
     return ConstraintReport(reduce(DataFrame.unionByName, parts), offending)
 
 
+@dataclass
+class ReferenceReport:
+    """One row per declared reference, and the rows that point at nothing by (table, column)."""
+
+    summary: DataFrame
+    offending: dict[tuple[str, str], DataFrame]
+
+
+def check_references(tables: dict[str, DataFrame]) -> ReferenceReport:
+    """Rows whose non-null value occurs nowhere in the table that their column refers to.
+
+    Rows are counted per value before the values are compared, so a fact is shuffled once as a
+    few counts per value and task.
+    """
+    parts, offending = [], {}
+    for name, column, target in REFERENCES:
+        held = tables[target].select(column).distinct()
+        values = tables[name].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        violations = values.join(held, column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+        parts.append(violations.select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
+                                       F.lit(target).alias("references_table"), "violations", (F.col("violations") == 0).alias("passed")))
+        offending[name, column] = tables[name].where(F.col(column).isNotNull()).join(held, column, "left_anti")
+    return ReferenceReport(reduce(DataFrame.unionByName, parts), offending)
+
+
 # -------------------------------------------------------------------------------- gate
 
 def quality_gate(results: list[CheckResult], class_domain: DataFrame,

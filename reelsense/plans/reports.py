@@ -162,6 +162,77 @@ def best_film(film_norm: DataFrame) -> DataFrame:
     return top_films(film_norm, 1).select("title", "sentiment", "normalized_sentiment")
 
 
+# --------------------------------------------------------------------------- drill-downs
+
+def review_totals(scored: DataFrame) -> DataFrame:
+    """Per film id with reviews: ``reviews``, and how many of them are ``positives`` and ``negatives``."""
+    return scored.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col(CLASS) == 1).alias("positives"),
+        F.count_if(F.col(CLASS) == -1).alias("negatives"))
+
+
+def sentiment_rollup(films: DataFrame, scored: DataFrame) -> DataFrame:
+    """Film-fact rows and their classes per release day, month and year and in total.
+
+    Reviews are summed per film and films per day first, so only one row per day is rolled up.
+    """
+    measures = ["reviews", "positives", "negatives"]
+    days = (films.select("film_id", "date_id").join(review_totals(scored), "film_id")
+            .groupBy("date_id").agg(*[F.sum(m).alias(m) for m in measures]))
+    parts = [F.year("date_id").alias("year"), F.month("date_id").alias("month"), F.day("date_id").alias("day")]
+    level = F.element_at(F.array(*map(F.lit, ["day", "month", "year", "total"])), F.length(F.replace(F.bin("_grouped"), F.lit("0"))) + 1)
+    return (days.select(*parts, *measures).rollup("year", "month", "day")
+            .agg(F.grouping_id().alias("_grouped"), *[F.sum(m).cast("bigint").alias(m) for m in measures])
+            .select(level.alias("level"), "year", "month", "day", *measures, (F.col("positives") - F.col("negatives")).alias("sentiment")))
+
+
+def votes_and_sentiment_by_year(movies: DataFrame, years: DataFrame) -> DataFrame:
+    """Mean film vote beside the review sentiment of each release year.
+
+    Every dated film row that has votes counts once, however many votes it has. ``years`` is what
+    ``year_sentiment`` gives; years without reviews or votes are listed too.
+    """
+    vote = F.when(F.col("vote_count") != 0, F.col("vote_average"))
+    votes = (movies.where(F.col("release_date").isNotNull()).groupBy(F.year("release_date").alias("year"))
+             .agg(F.sum(vote).cast("double").alias("votes"), F.count(vote).alias("rated_films")))
+    return votes.join(years, "year", "left").select(
+        "year", "sentiment", (F.col("votes") / F.nullif("rated_films", F.lit(0))).alias("average_vote"), "rated_films")
+
+
+def top_cast_films(top: DataFrame, cast: DataFrame, films: DataFrame, scored: DataFrame) -> DataFrame:
+    """The films behind the names of ``top`` (``rank`` and ``full_name``), with their share of each score.
+
+    The few names are known before anything is summed, so only their credits meet the reviews.
+    """
+    names = F.broadcast(top.select("rank", F.col("full_name").alias("_name")))
+    credits = (cast.join(names, F.col("full_name").eqNullSafe(F.col("_name"))).groupBy("rank", "full_name", "cast_id")
+               .agg(F.count(F.lit(1)).alias("credits")))
+    # a person's sum counts once for each of their credits under the name
+    roles = (cast.select("cast_id", "film_id").join(credits, "cast_id").groupBy("rank", "full_name", "film_id")
+             .agg(F.sum("credits").alias("weight")))
+    rows = films.join(roles.select("film_id").distinct(), "film_id", "left_semi").groupBy("film_id", "title").agg(F.count(F.lit(1)).alias("rows"))
+    reviews = (scored.join(roles.select("film_id").distinct(), "film_id", "left_semi").groupBy("film_id")
+               .agg(F.count_distinct("review_id").alias("reviews"), F.sum(CLASS).alias("s")))
+    return roles.join(rows, "film_id").join(reviews, "film_id").select(
+        "rank", "full_name", "film_id", "title", "reviews", (F.col("weight") * F.col("rows") * F.col("s")).cast("bigint").alias("sentiment"))
+
+
+def genre_sentiment(movies: DataFrame, scored: DataFrame) -> DataFrame:
+    """Reviews and their mean class per genre; a film counts in each of its genres.
+
+    ``genre_ids`` is a list kept as text. Films without a list of whole numbers have a null genre.
+    """
+    is_list = F.col("genre_ids").rlike(r"^\s*\[\s*-?\d+\s*(,\s*-?\d+\s*)*\]\s*$")
+    genres = F.array_distinct(F.transform(F.regexp_extract_all("genre_ids", F.lit(r"-?\d+"), F.lit(0)), lambda g: g.cast("bigint")))
+    films = movies.where(F.col("release_date").isNotNull()).select(
+        F.col("id").cast("string").alias("film_id"),
+        F.explode(F.when(is_list, genres).otherwise(F.array(F.lit(None).cast("bigint")))).alias("genre_id"))
+    rows = films.groupBy("genre_id", "film_id").agg(F.count(F.lit(1)).alias("rows")).join(review_totals(scored), "film_id")
+    total, classes = F.sum(F.col("rows") * F.col("reviews")), F.sum(F.col("rows") * (F.col("positives") - F.col("negatives")))
+    return rows.groupBy("genre_id").agg(F.count(F.lit(1)).alias("films"), total.alias("reviews"), classes.alias("sentiment"),
+                                        (classes / total).alias("mean_sentiment"))
+
+
 # ------------------------------------------------------------------------ distributions
 
 def describe_sentiment(df: DataFrame, column: str = "sentiment") -> DataFrame:

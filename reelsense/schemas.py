@@ -124,3 +124,17 @@ WAREHOUSE_TABLES: dict[str, TableSpec] = {
         key=["date_id", "cast_id", "review_id"],
     ),
 }
+
+# Declared references of the warehouse tables: table, column and the table where its values
+# must occur in the column of the same name.
+REFERENCES = [
+    ("dim_films", "date_id", "dim_dates"),
+    ("dim_cast", "film_id", "dim_films"),
+    ("dim_reviews", "film_id", "dim_films"),
+    ("fact_film_review_sentiments", "date_id", "dim_dates"),
+    ("fact_film_review_sentiments", "film_id", "dim_films"),
+    ("fact_film_review_sentiments", "review_id", "dim_reviews"),
+    ("fact_cast_review_sentiments", "date_id", "dim_dates"),
+    ("fact_cast_review_sentiments", "cast_id", "dim_cast"),
+    ("fact_cast_review_sentiments", "review_id", "dim_reviews"),
+]

@@ -30,6 +30,17 @@ NO_PAIR = np.int64(1 << 62)
 
 # Code points that Unicode lists as white space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# Letters and numbers of Unicode 16 that older character tables of Python lack.
+NEWER_LETTERS = [(0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+                 (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+                 (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+                 (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0)]
+NEWER_NUMBERS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
+                 (0x1E5F1, 0x1E5FA)]
+# Capitals of Unicode 16 and 17 with their small letters.
+NEWER_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+                  **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+ANY_NEWER_CAPITAL = re.compile(f"[{''.join(map(chr, NEWER_CAPITALS))}]")
 # Endings that stay with a leading apostrophe as one piece.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -40,6 +51,9 @@ def _piece_classes() -> np.ndarray:
     table = np.full(0x110000, OTHER, np.uint8)
     assigned = 0x33480  # no letters or numbers are assigned beyond
     table[:assigned] = [kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(assigned)]
+    for ranges, kind in ((NEWER_LETTERS, LETTER), (NEWER_NUMBERS, NUMBER)):
+        for first, last in ranges:
+            table[first : last + 1] = kind
     table[WHITE_SPACE] = SPACE
     return table
 
@@ -206,7 +220,8 @@ class Encoder(dict):
         if not self.lower:
             return text
         # lower-case character by character: a final capital sigma gets no special form
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return text.translate(NEWER_CAPITALS) if not text.isascii() and ANY_NEWER_CAPITAL.search(text) else text
 
     def split_batch(self, texts: list[str]) -> tuple[list[str], list[int], list[str], np.ndarray]:
         """Parts of the texts between special tokens, and these tokens; the text of each part;

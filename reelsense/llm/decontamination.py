@@ -152,5 +152,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, id
                       containment: float = DEFAULT_CONTAINMENT) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     pairs = contaminated_pairs(spark, docs, items, id_col, text_col, item_col, item_text_col, containment)
-    keys = stored(spark, pairs.select(F.col("key").alias("_text_key")).distinct(), "contaminated")
-    return docs.withColumn("_text_key", text_key(text_col)).join(keys, "_text_key", "left_anti").select(*docs.columns)
+    held = "_text_key"
+    while held in docs.columns:
+        held += "_"
+    keys = stored(spark, pairs.select(F.col("key").alias(held)).distinct(), "contaminated")
+    return docs.join(keys, text_key(text_col) == F.col(held), "left_anti")

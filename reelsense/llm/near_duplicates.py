@@ -265,6 +265,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "do
     The document with the smallest id of the class stays.
     """
     kept = duplicate_classes(spark, docs, id_col, text_col, threshold).where("kept")
-    kept = stored(spark, kept.select(place(F.col("first_id"), F.col("key")).alias("_place")), "kept")
-    rows = docs.withColumn("_place", place(F.col(id_col), text_key(text_col))).dropDuplicates(["_place"])
-    return rows.join(kept, "_place", "left_semi").select(*docs.columns)
+    held = "_place"
+    while held in docs.columns:
+        held += "_"
+    kept = stored(spark, kept.select(place(F.col("first_id"), F.col("key")).alias(held)), "kept")
+    rows = docs.withColumn(held, place(F.col(id_col), text_key(text_col))).dropDuplicates([held])
+    return rows.join(kept, held, "left_semi").select(*docs.columns)

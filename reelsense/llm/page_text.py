@@ -6,9 +6,11 @@ are then aligned one after another: what agrees stays, what only some pages have
 optional, and what occurs once here and often there becomes repeated. The result is a pattern
 without alternatives, the host's wrapper.
 
-Each page is then matched with its host's wrapper. Text that all pages with a slot have there
-belongs to the template, such as menus and notices; the rest is the page's own. The main text is
-the own text in article or main elements, or else outside the elements that mark surroundings.
+The main text is all text in the page's article or main elements, whatever other pages hold.
+Where a page has none, its host's wrapper tells the region: text that all pages with a slot have
+there belongs to the template, such as menus and notices. What stands before and after the page's
+own text is left out if it is template text only. Text between or beside own text always stays,
+such as headings that recur on every page.
 """
 
 from __future__ import annotations
@@ -52,6 +54,8 @@ AROUND_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadc
 # What a slot holds, by the elements around it: main text, main text if there is no other, text
 # that no element tells about, or surroundings.
 MAIN_TEXT, DOUBTFUL, UNTOLD, SURROUNDINGS = "main", "doubt", "text", "aside"
+# Elements that hold lines of text; all others can hold whole regions of a page.
+LINES = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption tr td th ul ol dl tbody thead".split())
 SLOT = "#"
 LONGEST_REPEAT = 12
 # Patterns that are aligned in one go.
@@ -67,7 +71,8 @@ class Path:
     """The elements around a point of a page."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, str, str, bool]] = []
+        self.open: list[tuple[str, str, str, bool, int]] = []
+        self.regions = 0
 
     def begin(self, name: str, label: str, names: set[str]) -> None:
         """Enter an element with its classes, ids and roles.
@@ -75,13 +80,19 @@ class Path:
         Names tell surroundings apart only below the innermost article or main element. On such
         an element or around it, they often describe the page, so its text is merely doubtful.
         """
-        _, _, kind, named = self.open[-1] if self.open else ("", "", UNTOLD, False)
+        _, _, kind, named, region = self.open[-1] if self.open else ("", "", UNTOLD, False, 0)
         named = named or (name not in ("html", "body") and not AROUND_NAMES.isdisjoint(names))
         if name in AROUND:
             kind = SURROUNDINGS
         elif name in MAIN and kind != SURROUNDINGS:
             kind, named = DOUBTFUL if named or kind == DOUBTFUL else MAIN_TEXT, False
-        self.open.append((name, label, kind, named))
+        if name not in LINES:
+            self.regions = region = self.regions + 1
+        self.open.append((name, label, kind, named, region))
+
+    def region(self) -> int:
+        """The innermost element around the point that can hold a region of the page."""
+        return self.open[-1][4] if self.open else 0
 
     def end(self, name: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -93,20 +104,23 @@ class Path:
         """What the point holds and the innermost elements around it."""
         if not self.open:
             return UNTOLD
-        _, _, kind, named = self.open[-1]
-        return "/".join([SURROUNDINGS if named else kind, *[label for _, label, _, _ in self.open[-PLACE_DEPTH:]]])
+        _, _, kind, named, _ = self.open[-1]
+        return "/".join([SURROUNDINGS if named else kind, *[label for _, label, *_ in self.open[-PLACE_DEPTH:]]])
+
+
+Stream = list[tuple[str, str, int]]
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """The stream of a page: (place, text) per text slot and (place, "") per element that begins."""
-    stream: list[tuple[str, str]] = []
+def blocks(page: str) -> Stream:
+    """The stream of a page: place, text and region per text slot, and without text per element that begins."""
+    stream: Stream = []
     path, text, at = Path(), [], 0
 
     def end_block() -> None:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
-            stream.append((path.place() + SLOT, words))
+            stream.append((path.place() + SLOT, words, path.region()))
 
     for mark in MARKUP.finditer(page):
         text.append(page[at : mark.start()])
@@ -126,7 +140,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
             path.open.pop()
         names = {n for groups in NAMES.findall(mark[4]) for n in "".join(groups).lower().split()}
         path.begin(name, ".".join([name, *sorted({w for n in names for w in re.findall(r"[a-z]+", n)})]), names)
-        stream.append((path.place(), ""))
+        stream.append((path.place(), "", path.region()))
     text.append(page[at:])
     end_block()
     return stream
@@ -207,10 +221,10 @@ def kind_of(place: str) -> str:
     return place.removesuffix(SLOT).split("/", 1)[0]
 
 
-def pattern_of(stream: list[tuple[str, str]]) -> tuple[str, list[int]]:
+def pattern_of(stream: Stream) -> tuple[str, list[int]]:
     """The pattern of a page, and for each entry of its stream the item that covers it."""
     sizes = [1] * len(stream)
-    items = folded([place for place, _ in stream], sizes)
+    items = folded([place for place, *_ in stream], sizes)
     return json.dumps([(item, False) for item in items]), [at for at, size in enumerate(sizes) for _ in range(size)]
 
 
@@ -238,19 +252,21 @@ def template_texts(constant: str) -> frozenset[str]:
     return frozenset(constant.split())
 
 
-def main_text(stream: list[tuple[str, str]], wrapper: str, constant: str) -> str:
-    """The page's own text in the slots of its main text; all text there if it has none of its own.
+def main_text(stream: Stream, wrapper: str, constant: str) -> str:
+    """The text of the page's main region.
 
-    Only slots within an article or main element count if the page has text there. Each page
-    decides for itself, as the pages of a host may follow several templates.
+    Only slots within an article or main element count if the page has text there, and then all of
+    them. Each page decides for itself, as the pages of a host may follow several templates.
     """
-    found = [(at, kind_of(place), text) for at, (place, text) in enumerate(stream) if text]
+    found = [(at, kind_of(place), text) for at, (place, text, _) in enumerate(stream) if text]
     best = next((kind for kind in (MAIN_TEXT, DOUBTFUL) if any(k == kind for _, k, _ in found)), UNTOLD)
     texts = [(at, text) for at, kind, text in found if kind == best]
-    if constant and texts:
+    if constant and texts and best == UNTOLD:
         pattern, items = pattern_of(stream)
         slots, template = matched(pattern, wrapper), template_texts(constant)
-        texts = [(at, text) for at, text in texts if f"{slots[items[at]]}:{digest(text)}" not in template] or texts
+        own = [at for at, text in texts if f"{slots[items[at]]}:{digest(text)}" not in template]
+        regions = {stream[at][2] for at in own}
+        texts = [(at, text) for at, text in texts if not own or own[0] < at < own[-1] or stream[at][2] in regions]
     return "\n".join(text for _, text in texts)
 
 
@@ -270,7 +286,7 @@ def outline(pages: pd.Series) -> pd.DataFrame:
     for page in pages:
         stream = blocks(page)
         pattern, items = pattern_of(stream)
-        texts = [(item, digest(text)) for item, (place, text) in zip(items, stream, strict=True) if text and kind_of(place) != SURROUNDINGS]
+        texts = [(item, digest(text)) for item, (place, text, _) in zip(items, stream, strict=True) if text and kind_of(place) != SURROUNDINGS]
         rows.append((pattern, [item for item, _ in texts], [text for _, text in texts]))
     return pd.DataFrame(rows, columns=["pattern", "items", "texts"])
 

@@ -11,7 +11,9 @@ import hashlib
 import random
 import re
 import sys
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -73,10 +75,13 @@ class SecretModel:
     def spans(self, text: str, margin: float) -> list[tuple[int, int, int]]:
         """All spans of a text: those known by form, and random tokens that touch none of them."""
         found = known_spans(text)
+        starts = sorted(a for a, _, _ in found)
+        # how far the spans reach that begin up to each of these starts
+        reach = [0, *accumulate((b for _, _, b in sorted(found)), max)]
         added = []
         for m in TOKEN.finditer(text):
             start, end = m.span()
-            if not any(a < end and start < b for a, _, b in found) and self.margin(m[0]) > margin:
+            if reach[bisect_left(starts, end)] <= start and self.margin(m[0]) > margin:
                 added.append((start, 3, end))
         return sorted(found + added)
 

@@ -28,6 +28,7 @@ BUCKET_RATIO = 1.1
 # From this cosine on, single coordinates rule out more candidates than they cost to test.
 COORDINATE_COSINE = 0.6
 FOCUS = 3
+LONG = np.iinfo(np.int64)
 
 
 def whole_vector(vector: Column) -> Column:
@@ -37,12 +38,21 @@ def whole_vector(vector: Column) -> Column:
     return F.when(finite & (F.size(wide) > 0), F.transform(wide, lambda x: F.floor(x * SCALE).cast("long")))
 
 
+def products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact products with a query; those beyond the range of a long become its ends."""
+    largest = np.abs(vectors.astype(np.float64)).max(initial=0) * np.abs(query.astype(np.float64)).max(initial=0) * len(query)
+    if largest < LONG.max // 2:
+        return vectors @ query
+    exact = vectors.astype(object) @ query.astype(object)
+    return np.array([min(max(x, LONG.min), LONG.max) for x in exact], np.int64)
+
+
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of the k highest scores, ties to the smaller id."""
     if len(scores) > 8 * k:
         near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        return near[np.lexsort((ids[near], -scores[near]))[:k]]
-    return np.lexsort((ids, -scores))[:k]
+        return near[np.lexsort((ids[near], ~scores[near]))[:k]]
+    return np.lexsort((ids, ~scores))[:k]
 
 
 def search_block(queries: pd.DataFrame, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
@@ -71,7 +81,7 @@ def search_block(queries: pd.DataFrame, vectors: np.ndarray, ids: np.ndarray, k:
             else:
                 used = used[: np.searchsorted(-lengths * length, -bound * (1 - 1e-9), side="right")]
         used = used[ids[used] != query_id]
-        scores = vectors[used] @ query
+        scores = products(vectors[used], query)
         used, scores = used[scores >= bound], scores[scores >= bound]
         for at in best(scores, ids[used], k):
             yield query_id, int(ids[used[at]]), int(scores[at])
@@ -84,14 +94,15 @@ def top_products(spark: SparkSession, vectors: DataFrame, queries: DataFrame, id
     Columns: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``. Ties go to the smaller id and
     a query never finds its own id. Rows whose id or vector is null, or whose vector is empty or
     has a component that is null or not finite, take no part. Vectors are compared only with
-    those of as many components. Rows repeated in id and vector count once.
+    those of as many components. Rows repeated in id and vector count once. Components and scores
+    beyond the range of a long become its ends.
     """
     def whole(rows: DataFrame) -> DataFrame:
         return (rows.select(F.col(id_col).cast("long").alias("id"), whole_vector(F.col(vector_col)).alias("vector"))
                 .where("id is not null and vector is not null").dropDuplicates()
                 .withColumn("width", F.size("vector")))
 
-    squares = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     # a bucket holds lengths that differ by at most the ratio
     bucket = F.floor(F.log(F.greatest(squares, F.lit(1))) / (2 * float(np.log(BUCKET_RATIO)))).cast("int")
     every = stored(spark, whole(vectors).withColumn("squares", squares).withColumn("bucket", bucket), "vectors")
@@ -106,8 +117,8 @@ def top_products(spark: SparkSession, vectors: DataFrame, queries: DataFrame, id
         out = []
         for own, vector in zip(ids, column, strict=True):
             seed_ids, seeds = shared.value.get(len(vector), (np.zeros(0), np.zeros((0, len(vector)), np.int64)))
-            scores = np.sort((seeds @ vector)[np.unique(seed_ids, return_index=True)[1]][np.unique(seed_ids) != own])
-            out.append(int(scores[-k]) if len(scores) >= k else -(1 << 62))
+            scores = np.sort(products(seeds, vector)[np.unique(seed_ids, return_index=True)[1]][np.unique(seed_ids) != own])
+            out.append(int(scores[-k]) if len(scores) >= k else int(LONG.min))
         return pd.Series(out, dtype=np.int64)
 
     sizes = every.groupBy("width", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

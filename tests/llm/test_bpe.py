@@ -34,6 +34,16 @@ def test_equals_the_library(spark, documents, name):
         assert found[at]["n_tokens"] == len(ids)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_character_equals_the_library(name):
+    library, encoder = Tokenizer.from_file(path(name)), bpe.Encoder(bpe.read_spec(path(name)))
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    rows = ["".join(f"a{c}b1{c}! " for c in characters[first : first + 64]) for first in range(0, 0x34000, 64)]
+    rows.append("".join(characters[0x34000::97]))
+    for text, ids, expected in zip(rows, encoder.encode_batch(rows), library.encode_batch(rows, add_special_tokens=False), strict=True):
+        assert list(ids) == expected.ids, hex(ord(text[1]))
+
+
 def test_byte_level_round_trip():
     encoder = bpe.Encoder(bpe.read_spec(path(FILES[1])))
     rows = [t or "" for t in texts()]

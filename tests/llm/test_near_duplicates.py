@@ -85,3 +85,8 @@ def test_groups_are_never_cut_by_batches():
         batches = [rows.iloc[a : a + size].reset_index(drop=True) for a in range(0, len(rows), size)]
         seen = [set(b["node"]) for b in nd.whole_groups(iter(batches))]
         assert sum(map(len, seen)) == 4
+
+
+def test_a_column_with_an_inner_name_stays(spark):
+    table = spark.createDataFrame([(1, "a b", "x"), (2, "a b", "y")], "doc_id long, text string, _place string")
+    assert [tuple(r) for r in nd.drop_near_duplicates(spark, table).collect()] == [(1, "a b", "x")]

@@ -3,6 +3,8 @@
 import re
 from html import unescape
 
+import pytest
+
 from reelsense.llm import page_text
 from reelsense.sources.tables import read_table
 
@@ -66,7 +68,17 @@ def test_text_that_all_pages_of_a_host_have_is_template(spark):
     pages += [("https://b.example/", "<p>Copy<p>of a page")] * 6
     pages += [("https://c.example/", f"<article><p>Own {n}<p>Read more</article>") for n in range(5)]
     found = texts_of(spark, pages)
-    assert found == ["Sale\nOne", "Two\nThree", "Four", "Five", "Six\nSeven\nEight"] + ["Copy\nof a page"] * 6 + [f"Own {n}" for n in range(5)]
+    assert found == ["Sale\nOne", "Two\nThree", "Four", "Five", "Six\nSeven\nEight"] + ["Copy\nof a page"] * 6 + [f"Own {n}\nRead more" for n in range(5)]
+
+
+@pytest.mark.parametrize("pages", [1, 3, 4, 100])
+def test_an_article_is_the_same_however_many_pages_its_host_has(spark, pages):
+    """Headings and lines that recur on all pages stay, in article elements and in nameless ones."""
+    recipe = "<h2>Ingredients</h2><ul><li>Salt<li>Item {0}</ul><h2>Steps</h2><p>Stir {0}<p>Enjoy!"
+    articles = [("https://a.example/", f"<div>Menu</div><article>{recipe.format(n)}</article><div>Imprint</div>") for n in range(pages)]
+    nameless = [("https://b.example/", f"<div>{recipe.format(n)}</div>") for n in range(pages)]
+    expected = "Ingredients\nSalt\nItem {0}\nSteps\nStir {0}\nEnjoy!"
+    assert texts_of(spark, articles + nameless) == [expected.format(n) for n in range(pages)] * 2
 
 
 def test_sample_pages(spark, root):

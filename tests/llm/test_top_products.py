@@ -49,3 +49,15 @@ def test_equals_brute_force(spark, monkeypatch, scaled):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SHAPE)
     assert tp.top_products(spark, none, none).count() == 0
+
+
+def test_large_components_take_part(spark):
+    """Lengths and products beyond the range of a long."""
+    rows = [(0, [2e7, 1.0]), (50, [2e7, 2e7]), (1, [1.0, 3.0]), (2, [-1e30, 0.0]), (3, [3e7, 1.0])]
+    table = spark.createDataFrame([(*r, 0, "x") for r in rows], SHAPE)
+    whole = {i: [max(-2**63, math.floor(256 * float(np.float32(x)))) for x in v] for i, v in rows}
+    expected = set()
+    for query in (0, 50):
+        scores = {i: min(max(sum(a * b for a, b in zip(whole[query], v, strict=True)), -2**63), 2**63 - 1) for i, v in whole.items() if i != query}
+        expected |= {(query, rank, i, scores[i]) for rank, i in enumerate(sorted(scores, key=lambda i: (-scores[i], i)), 1)}
+    assert {tuple(r) for r in tp.top_products(spark, table, table.where("vec_id % 50 = 0")).collect()} == expected

@@ -20,8 +20,7 @@ from reelsense.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold; the tagger learns from all labelled ones."""
     model = toxicity.fit_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    scored = docs.withColumn("_toxicity", toxicity.toxicity(spark, F.col("text"), model)["score"])
-    return scored.where(F.col("_toxicity") < toxicity.DEFAULT_THRESHOLD).drop("_toxicity")
+    return docs.where(toxicity.toxicity(spark, F.col("text"), model)["score"] < toxicity.DEFAULT_THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from reelsense.plans import classifier as C
 from reelsense.plans import external as E
 from reelsense.plans import profile as P
 from reelsense.plans import refresh as R
+from reelsense.plans import sequence as Q
 from reelsense.plans import quality, reports, warehouse
 from reelsense.plans import vocabulary as V
 from reelsense.schemas import STAGING_BYTE_LIMITS
@@ -358,7 +359,7 @@ def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return V.fit_vocabulary(training_corpus(spark, folder))
+    return _written(spark, folder, "vocabulary", V.fit_vocabulary(training_corpus(spark, folder)))
 
 
 def encode_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,9 +417,13 @@ def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy and loss on both parts after each training pass, from one refit per pass."""
+    """Accuracy and loss on both parts after each training pass, from one refit per pass.
+
+    The curve is kept as a table beside the model that it describes.
+    """
+    trained_classifier(spark, folder)
     _, train, valid = _training_parts(spark, folder)
-    return C.training_history(train, valid)
+    return write_table(C.training_history(train, valid), f"{_trained[_source_key(spark, folder)]}/history")
 
 
 def classifier_training(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -435,6 +440,22 @@ def classifier_training(spark: SparkSession, folder: str, out: str | None = None
     return C.evaluate(C.load_classifier(spark, path).model, {"train": train, "valid": valid})
 
 
+def sequence_classifier_training(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Train a classifier that reads words in their order, save it and evaluate the saved one."""
+    vocab, train, valid = _training_parts(spark, folder)
+    path = out or run_dir(spark, "sequence-classifier")
+    C.save_classifier(C.SavedClassifier(Q.fit_sequence_classifier(train), vocab, V.DEFAULT_MAX_LENGTH, V.DEFAULT_VOCAB_SIZE), path)
+    model, parts = C.load_classifier(spark, path).model, {"train": train, "valid": valid}
+    effects = [Q.order_effect(model, part).select(F.lit(name).alias("split"), "order_effect") for name, part in parts.items()]
+    return C.evaluate(model, parts).join(reduce(DataFrame.unionByName, effects), "split")
+
+
+def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the classifier on the whole corpus, each text judged by a model that never saw it."""
+    shared_dir(spark)
+    return C.cross_validate(training_corpus(spark, folder))
+
+
 _trained: dict[str, str] = {}
 
 

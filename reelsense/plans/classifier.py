@@ -11,7 +11,9 @@ A fitted model is stored together with its vocabulary and sequence length.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -129,6 +131,29 @@ def training_history(train: DataFrame, valid: DataFrame, vocab_size: int = V.DEF
     return fit_with_history(train, valid, vocab_size, passes, reg)[1]
 
 
+def in_folds(corpus: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``fold``, a random number from 1 to ``folds`` that equal texts share."""
+    return corpus.withColumn("fold", (F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(folds)) + 1).cast("int"))
+
+
+def cross_validate(corpus: DataFrame, folds: int = 5, fit: Callable[[DataFrame], PipelineModel] | None = None) -> DataFrame:
+    """``(fold, rows, accuracy, loss)``: each fold judged by a model that is trained on the others.
+
+    The vocabulary, too, comes from the other folds only. ``fit`` makes a model from training
+    examples, by default ``fit_classifier``. Folds without rows are left out.
+    """
+    dealt = in_folds(corpus, folds).checkpoint()
+    parts = []
+    for fold in sorted(r["fold"] for r in dealt.select("fold").distinct().collect()):
+        vocab = V.fit_vocabulary(dealt.where(F.col("fold") != fold)).checkpoint()
+        examples = training_examples(dealt, vocab, key_cols=["row_no", "fold"]).checkpoint()
+        model = (fit or fit_classifier)(examples.where(F.col("fold") != fold).drop("fold"))
+        measured = evaluate(model, {"valid": examples.where(F.col("fold") == fold)})
+        parts.append(measured.select(F.lit(fold).alias("fold"), "rows", "accuracy", "loss"))
+    empty = corpus.sparkSession.createDataFrame([], "fold int, rows bigint, accuracy double, loss double")
+    return reduce(DataFrame.unionByName, parts, empty)
+
+
 # -------------------------------------------------------------------------------- storage
 
 @dataclass

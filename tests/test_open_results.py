@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsense import jobs, sql
 from reelsense.sources.tables import RAW_TABLES
+from reelsense.sources.versions import TableStore
 from tests.compare import assert_same, duck, spark_rows
 
 FOLDERS = ["sf0.01", "odd"]
@@ -69,8 +70,8 @@ def test_warehouse_refresh(spark, root, name, tmp_out):
     assert fact.where(~F.col("review_sentiment_class").isin(-1, 1)).count() == 0
     for table in ("dim_dates", "dim_films", "dim_cast", "dim_reviews",
                   "fact_film_review_sentiments", "fact_cast_review_sentiments"):
-        assert spark.read.parquet(f"{run}/warehouse/{table}").columns
-    cast = spark.read.parquet(f"{run}/warehouse/fact_cast_review_sentiments")
+        assert TableStore(spark, f"{run}/tables").read(table).columns
+    cast = TableStore(spark, f"{run}/tables").read("fact_cast_review_sentiments")
     cast_shape = duck(folder, sql.load("build_fact_cast_reviews")).drop(columns=["review_sentiment_class"])
     assert_same(cast.drop("review_sentiment_class"), cast_shape)
     # a second run over the same inputs writes the same film fact
@@ -81,7 +82,7 @@ def test_warehouse_refresh(spark, root, name, tmp_out):
 def test_refresh_publishes_only_when_gate_opens(spark, root, tmp_out):
     folder = f"{root}/sf0.01"
     jobs.warehouse_refresh(spark, folder, run=f"{tmp_out}/run")
-    gate = spark.read.parquet(f"{tmp_out}/run/checks")
+    gate = TableStore(spark, f"{tmp_out}/run/tables").read("checks")
     marker = spark.read.json(f"{tmp_out}/run/_SUCCESS_REFRESH").first().asDict()
     opened = gate.where(F.col("gating") & ~F.col("passed")).count() == 0
     assert (marker.get("report") is not None) == opened

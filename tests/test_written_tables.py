@@ -40,10 +40,10 @@ def test_changed_corpus_is_trained_anew(spark, in_parts):
     assert sum(rows().values()) < 0.6 * sum(before.values())
 
 
-def test_tables_are_replaced_by_a_second_run(spark, in_parts):
+def test_a_second_run_gives_the_same_table_and_leaves_the_first(spark, in_parts):
     first = jobs.build_dim_films(spark, in_parts)
-    path, count = first.inputFiles()[0].rsplit("/", 1)[0], first.count()
-    assert jobs.build_dim_films(spark, in_parts).count() == count == spark.read.parquet(path).count()
+    count = first.count()
+    assert jobs.build_dim_films(spark, in_parts).count() == count == first.count() > 0
 
 
 def test_copies_include_every_part_and_the_report_stays(spark, in_parts, tmp_path):

@@ -1,9 +1,9 @@
-"""Near-duplicate texts by a MinHash LSH forest over word shingles, verified exactly.
+"""Near-duplicate texts by MinHash signatures of word shingles, verified exactly.
 
-Every text has a MinHash signature cut into the labels of several prefix trees. Texts are
-candidates where they share a prefix in some tree. The prefix starts at full length and is
-shortened until pairs at the threshold meet with the target probability. Candidate pairs are
-then verified by the exact Jaccard similarity of their shingle sets.
+Every text has a MinHash signature cut into the labels of several trees. Texts are candidates
+where they share a label of fixed depth in some tree. The depth follows from the threshold and the
+target recall: it is the greatest at which pairs at the threshold still meet often enough.
+Candidate pairs are then verified by the exact Jaccard similarity of their shingle sets.
 
 Copies of one text are a single entry throughout. Each pair of texts belongs to the first
 tree in which it meets and is verified there only. Tree nodes with many texts are split into

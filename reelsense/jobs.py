@@ -21,7 +21,7 @@ from reelsense.plans import external as E
 from reelsense.plans import profile as P
 from reelsense.plans import refresh as R
 from reelsense.plans import sequence as Q
-from reelsense.plans import quality, reports, warehouse
+from reelsense.plans import quality, reports, upkeep, warehouse
 from reelsense.plans import vocabulary as V
 from reelsense.schemas import STAGING_BYTE_LIMITS
 from reelsense.session import files_under, run_dir, shared_dir
@@ -384,19 +384,19 @@ def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
 _examples: dict[str, tuple] = {}
 
 
-def _training_parts(spark: SparkSession, folder: str):
+def _training_parts(spark: SparkSession, folder: str, max_length: int = V.DEFAULT_MAX_LENGTH):
     """Vocabulary and the train / valid examples of the folder's corpus, built once.
 
     The padded examples are checkpointed to the shared folder: every training pass and
     every evaluation reads them instead of re-tokenizing the corpus, and a lost executor
     recomputes nothing upstream of the checkpoint.
     """
-    key = _source_key(spark, folder)
+    key = _source_key(spark, folder, max_length)
     if key not in _examples:
         shared_dir(spark)
         split = C.train_valid_split(training_corpus(spark, folder))
         vocab = V.fit_vocabulary(split.where(F.col("split") == "train")).checkpoint()
-        examples = C.training_examples(split, vocab, key_cols=["row_no", "split"]).checkpoint()
+        examples = C.training_examples(split, vocab, max_length=max_length, key_cols=["row_no", "split"]).checkpoint()
         train = examples.where(F.col("split") == "train").drop("split")
         valid = examples.where(F.col("split") == "valid").drop("split")
         _examples[key] = (vocab, train, valid)
@@ -426,17 +426,18 @@ def training_history(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(C.training_history(train, valid), f"{_trained[_source_key(spark, folder)]}/history")
 
 
-def classifier_training(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def classifier_training(spark: SparkSession, folder: str, out: str | None = None,
+                        max_length: int = V.DEFAULT_MAX_LENGTH) -> DataFrame:
     """Train on the training part, evaluate on both parts, save model with vocabulary.
 
     Returns the evaluation; the model folder is ``out`` or a new folder under the
     session's shared folder.
     """
-    vocab, train, valid = _training_parts(spark, folder)
-    clf = C.SavedClassifier(C.fit_classifier(train), vocab, V.DEFAULT_MAX_LENGTH, V.DEFAULT_VOCAB_SIZE)
+    vocab, train, valid = _training_parts(spark, folder, max_length)
+    clf = C.SavedClassifier(C.fit_classifier(train), vocab, max_length, V.DEFAULT_VOCAB_SIZE)
     path = out or run_dir(spark, "classifier")
     C.save_classifier(clf, path)
-    _trained[_source_key(spark, folder)] = path
+    _trained[_source_key(spark, folder, max_length)] = path
     return C.evaluate(C.load_classifier(spark, path).model, {"train": train, "valid": valid})
 
 
@@ -459,17 +460,17 @@ def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:
 _trained: dict[str, str] = {}
 
 
-def _source_key(spark: SparkSession, folder: str) -> str:
-    """Names the application and the corpus files as they are now, so changed files are read anew."""
+def _source_key(spark: SparkSession, folder: str, max_length: int = V.DEFAULT_MAX_LENGTH) -> str:
+    """Names the application, the sequence length and the corpus files as they are now, so changed files are read anew."""
     files = files_under(spark, f"{folder.rstrip('/')}/training_reviews.parquet")
-    return f"{spark.sparkContext.applicationId}:{files}"
+    return f"{spark.sparkContext.applicationId}:{max_length}:{files}"
 
 
-def trained_classifier(spark: SparkSession, folder: str) -> C.SavedClassifier:
+def trained_classifier(spark: SparkSession, folder: str, max_length: int = V.DEFAULT_MAX_LENGTH) -> C.SavedClassifier:
     """The classifier trained on ``folder``'s corpus in this application, training it once."""
-    key = _source_key(spark, folder)
+    key = _source_key(spark, folder, max_length)
     if key not in _trained:
-        classifier_training(spark, folder)
+        classifier_training(spark, folder, max_length=max_length)
     return C.load_classifier(spark, _trained[key])
 
 
@@ -539,6 +540,17 @@ def warehouse_refresh(spark: SparkSession, folder: str, run: str | None = None)
     return result.warehouse.fact_film
 
 
+def classifier_rollout(spark: SparkSession, folder: str, short: int = 30) -> DataFrame:
+    """How every title's sentiment changes when a classifier of long texts replaces one of ``short`` texts.
+
+    The warehouse is first built with the old classes and then brought to the new ones.
+    """
+    raw_tables = {name: read_table(spark, folder, name) for name in ("movies", "reviews", "credits", "people")}
+    kept = run_dir(spark, "kept-warehouse")
+    upkeep.take_in(spark, raw_tables, trained_classifier(spark, folder, short), kept)
+    return upkeep.roll_out(spark, raw_tables["reviews"], trained_classifier(spark, folder), kept)
+
+
 __all__ = [n for n, v in list(globals().items())
            if callable(v) and not n.startswith("_") and getattr(v, "__module__", None) == __name__
            and n != "trained_classifier"]

@@ -54,6 +54,30 @@ def film_sentiment(films: DataFrame, scored: DataFrame | None,
             .groupBy("title").agg(F.sum("w").cast("bigint").alias("sentiment")))
 
 
+def title_weights(films: DataFrame) -> DataFrame:
+    """Per (film_id, title): how many times one review of that film counts for the title.
+
+    The title sum joins the film fact (one row per film row and review) to the film rows
+    again, so a review of a film with ``n`` rows counts ``n`` times for each of them.
+    """
+    n = films.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
+    c = films.groupBy("film_id", "title").agg(F.count(F.lit(1)).alias("c"))
+    return c.join(n, "film_id").select("film_id", "title", (F.col("n") * F.col("c")).alias("weight"))
+
+
+def sentiment_changes(films: DataFrame, reclassified: DataFrame) -> DataFrame:
+    """What new review classes change per title, over the same pairs that ``film_sentiment`` sums.
+
+    ``reclassified`` holds one row per review row: ``film_id`` and the classes ``before`` and ``after``.
+    """
+    sums = {"pairs": F.lit(1), "turned_positive": (F.col("before") < F.col("after")).cast("long"),
+            "turned_negative": (F.col("before") > F.col("after")).cast("long"),
+            "sentiment_before": F.col("before"), "sentiment_after": F.col("after")}
+    by_film = reclassified.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    return by_film.join(title_weights(films), "film_id").groupBy("title").agg(
+        *[F.sum(F.col(name) * F.col("weight")).cast("bigint").alias(name) for name in sums])
+
+
 def year_sentiment(films: DataFrame, scored: DataFrame | None,
                    totals: DataFrame | None = None) -> DataFrame:
     """Class sum per film release year; years without fact rows are absent."""

@@ -12,13 +12,14 @@ that hold it, and its class) and ``film_state`` (digests of a film's rows in two
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.plans import classifier as C
-from reelsense.plans import quality, refresh, warehouse
+from reelsense.plans import quality, refresh, reports, warehouse
 from reelsense.session import shared_dir
 from reelsense.sources import staging as S
 from reelsense.sources.tables import Staged
@@ -82,12 +83,20 @@ def status(key: str, digests: list[str], changed: str) -> Column:
             .when(same, UNCHANGED).otherwise(changed))
 
 
+def write_facts(store: TableStore, rows: DataFrame, classes: DataFrame, replaced: Iterable[int]) -> None:
+    """Add the fact rows of some rows of the review dimension; the parts ``replaced`` lose all earlier ones."""
+    films, part = store.read("dim_films"), film_part(F.col("film_id")).alias(PART)
+    store.update("fact_film_review_sentiments", warehouse.fact_film_reviews(films, rows, classes).select("*", part), replaced)
+    cast_rows = warehouse.fact_cast_reviews(store.read("dim_cast"), films, rows, classes, by_film=True)
+    store.update("fact_cast_review_sentiments", cast_rows.select("*", part).drop("film_id"), replaced)
+
+
 def take_in(spark: SparkSession, raw: dict[str, DataFrame], clf: C.SavedClassifier, folder: str,
             run_ts: dt.datetime | None = None) -> Delivery:
     """Bring the warehouse in ``folder`` up to date with a delivery, or build it if there is none.
 
     ``raw`` holds the whole raw movies, reviews, credits and people tables as they are now. The
-    same classifier must be used for all deliveries of a folder. Checks run on the written tables,
+    same classifier must be used for all deliveries until ``roll_out`` brings in another. Checks run on the written tables,
     and the report is published only if the gating ones pass. All tables become visible at once,
     at the very end; a delivery that changes nothing writes nothing.
     """
@@ -129,14 +138,10 @@ def take_in(spark: SparkSession, raw: dict[str, DataFrame], clf: C.SavedClassifi
     if new_films or not built:
         store.replace("film_state", catalogue.where(F.col("film_id").isNotNull()).select("film_id", "films", "cast"))
         store.replace("dim_dates", warehouse.dim_dates(staged.movies))
-        films, cast = store.replace("dim_films", films), store.replace("dim_cast", cast)
-    else:
-        films, cast = store.read("dim_films"), store.read("dim_cast")
-    part = film_part(F.col("film_id")).alias(PART)
-    store.update("dim_reviews", rows.select("*", part), replaced)
-    store.update("fact_film_review_sentiments", warehouse.fact_film_reviews(films, rows, state).select("*", part), replaced)
-    cast_rows = warehouse.fact_cast_reviews(cast, films, rows, state, by_film=True)
-    store.update("fact_cast_review_sentiments", cast_rows.select("*", part).drop("film_id"), replaced)
+        store.replace("dim_films", films)
+        store.replace("dim_cast", cast)
+    store.update("dim_reviews", rows.select("*", film_part(F.col("film_id")).alias(PART)), replaced)
+    write_facts(store, rows, state, replaced)
 
     wh, published = warehouse.read_warehouse(store), None
     if quality.gate_open(refresh.run_checks(staged, wh, store)):
@@ -145,6 +150,31 @@ def take_in(spark: SparkSession, raw: dict[str, DataFrame], clf: C.SavedClassifi
     return Delivery(state.select("review_id", "status", "review_sentiment_class"), film_statuses, wh, scored, published)
 
 
+def roll_out(spark: SparkSession, reviews: DataFrame, clf: C.SavedClassifier, folder: str,
+             run_ts: dt.datetime | None = None) -> DataFrame:
+    """Replace the classifier of the warehouse in ``folder``; returns what changes per title.
+
+    ``reviews`` is the raw review table of the last delivery. Each review is scored once, and only
+    parts that hold a review with another class are built anew. New classes become visible in both
+    facts at once, and the report is published again if the last delivery passed the gating checks.
+    """
+    store = TableStore(spark, folder)
+    classes = C.classify_reviews(clf, reviews).withColumnRenamed("review_sentiment_class", "after")
+    state = store.replace("review_state", store.read("review_state").withColumnRenamed("review_sentiment_class", "before")
+                          .join(classes, "review_id").withColumn("review_sentiment_class", F.col("after")))
+    changed = state.where(F.col("before") != F.col("after")).select(F.explode("parts")).distinct()
+    replaced = [r[0] for r in changed.collect()]
+    write_facts(store, store.read("dim_reviews", replaced), state, replaced)
+
+    wh = warehouse.read_warehouse(store)
+    changes = reports.sentiment_changes(wh.dim_films, wh.dim_reviews.select("film_id", "review_id").join(state, "review_id"))
+    store.replace("review_state", state.drop("before", "after"))
+    if quality.gate_open(store.read("checks")):
+        refresh.publish_report(spark, wh, f"{folder}/report", run_ts or dt.datetime.now(dt.timezone.utc))
+    store.publish()
+    return changes
+
+
 def fact_rows_by_film(delivery: Delivery) -> DataFrame:
     """Per film of a delivery its status and how many rows each fact builds from it."""
     wh = delivery.warehouse

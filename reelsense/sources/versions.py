@@ -49,10 +49,12 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """A table, or only the given ``parts`` of it."""
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
-        folders = [f"{self.folder}/{folder}" for part in table["parts"].values() for folder in part]
+        wanted = table["parts"] if parts is None else {str(part) for part in parts}
+        folders = [f"{self.folder}/{folder}" for part, held in table["parts"].items() if part in wanted for folder in held]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def replace(self, name: str, table: DataFrame) -> DataFrame:
@@ -80,6 +82,10 @@ class TableStore:
         self.tables[name] = {"schema": rows.drop(PART).schema.jsonValue(), "parts": parts}
         return self.read(name)
 
+    def scattered(self, name: str, folders: int) -> list[int]:
+        """The parts of a table whose rows were added in more than ``folders`` writes."""
+        return [int(part) for part, held in self.tables[name]["parts"].items() if len(held) > folders]
+
     def publish(self) -> None:
         """Let readers find all tables as this run has written them."""
         number, draft = self.version + 1, self._path(f"_versions/{uuid.uuid4().hex}.draft")

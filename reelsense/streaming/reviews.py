@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from reelsense.functions.scalars import standin_review_class
 from reelsense.plans import classifier as C
-from reelsense.plans import warehouse
+from reelsense.plans import reports, warehouse
 from reelsense.session import exists, files_under, run_dir, shared_dir
 from reelsense.sources import staging as S
 from reelsense.sources.tables import read_table
@@ -98,22 +98,11 @@ def review_facts_tables(spark: SparkSession, out: str) -> tuple[DataFrame, DataF
 
 # -------------------------------------------------------------------------- film sentiment
 
-def title_weights(films: DataFrame) -> DataFrame:
-    """Per (film_id, title): how many times one review of that film counts for the title.
-
-    The title sum joins the film fact (one row per film row and review) to the film rows
-    again, so a review of a film with ``n`` rows counts ``n`` times for each of them.
-    """
-    n = films.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
-    c = films.groupBy("film_id", "title").agg(F.count(F.lit(1)).alias("c"))
-    return c.join(n, "film_id").select("film_id", "title", (F.col("n") * F.col("c")).alias("weight"))
-
-
 def run_film_sentiment(stream: DataFrame, films: DataFrame, out: str, scores=standin_review_class) -> None:
     """Keep per-title sums in state; each batch writes the titles it changed."""
     revs = warehouse.dim_reviews(S.stage_reviews(stream)).where(F.col("film_id").isNotNull())
     weighted = (revs.withColumn("cls", scores(F.col("review_id")))
-                .join(_static(title_weights(films)), "film_id")
+                .join(_static(reports.title_weights(films)), "film_id")
                 .select("title", (F.col("cls") * F.col("weight")).alias("v")))
     sums = weighted.groupBy("title").agg(F.sum("v").cast("bigint").alias("sentiment"))
 

@@ -80,3 +80,19 @@ def test_a_changed_catalogue_scores_nothing(deliver):
     changed = [(1, "Alpha II", "2001-03-04", "tt1"), (3, "Dated", "2009-01-01", "tt3"), (3, "Dated", "2009-01-01", "tt3")]
     _, films, scored = deliver(changed, reviews)
     assert films == {"1": "changed", "2": "removed", "3": "new"} and scored == []
+
+
+def test_a_new_classifier_reaches_every_table(spark, deliver, tmp_out, monkeypatch):
+    films = [*FILMS, (2, "Beta", "2005-12-31", "tt2")]
+    reviews = [("r1", 1, "good", 1), ("r2", 1, "bad", 1), ("r3", 2, "bad", 1), ("r3", 2, "bad", 1), ("r4", 9, "good", 1)]
+    deliver(films, reviews)
+    raw = spark.createDataFrame([(i, m, t, dt.datetime(2020, 1, day), "a", "u") for i, m, t, day in reviews], REVIEWS)
+    monkeypatch.setattr(upkeep.C, "classify_reviews", lambda _, table: table.select(
+        F.col("id").alias("review_id"), F.when(F.col("id") == "r1", -1).otherwise(1).alias("review_sentiment_class")).distinct())
+    changes = {r["title"]: tuple(r)[1:] for r in upkeep.roll_out(spark, raw, None, tmp_out).collect()}
+    # two rows of the film Beta and two of its review: each review row counts four times
+    assert changes == {"Alpha": (2, 1, 1, 0, 0), "Beta": (8, 8, 0, -8, 8)}
+    store = TableStore(spark, tmp_out)
+    for fact in ("fact_film_review_sentiments", "fact_cast_review_sentiments"):
+        assert {(r["review_id"], r["review_sentiment_class"]) for r in store.read(fact).collect()} == {("r1", -1), ("r2", 1), ("r3", 1)}
+    assert store.read("review_state").where("review_sentiment_class = -1").count() == 1

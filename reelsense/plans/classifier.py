@@ -190,10 +190,16 @@ def load_classifier(spark: SparkSession, path: str) -> SavedClassifier:
 def latest_versions(reviews: DataFrame, key: str = "id", text: str = "content",
                     version: str = "updated_at") -> DataFrame:
     """One row per review id: the version with the latest ``version`` (NULL oldest), ties
-    to the greatest text. Aggregates partially, keeping one candidate per id per task."""
-    best = F.max(F.struct(F.col(version).alias("v"), F.col(text).alias("t")))
-    return reviews.groupBy(key).agg(best.alias("_best")).select(
-        F.col(key), F.col("_best.t").alias(text))
+    to the greatest text.
+
+    Repeated ids are found without their texts, so only the few texts that compete are sorted.
+    """
+    times = reviews.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), F.max(version).alias("_latest"))
+    repeated = times.where("_rows > 1")
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    once = reviews.join(repeated, same, "left_anti").select(key, text)
+    latest = reviews.join(repeated, same & F.col(version).eqNullSafe(F.col("_latest")), "left_semi")
+    return once.union(latest.groupBy(key).agg(F.max(text).alias(text))).hint("rebalance", key)
 
 
 def score_texts(clf: SavedClassifier, df: DataFrame, text: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,11 +13,18 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
 
     The table is unpivoted once to (column, value-as-text) pairs; distinct pairs aggregate
     partially per task and are then counted per column. Text keeps decimals and timestamps
-    comparing by value, since each column has one type and one canonical rendering.
+    comparing by value, since each column has one type and one canonical rendering. Long values
+    are compared by their digest and length.
     """
     cols = df.columns
+
+    def compared(value: Column) -> Column:
+        # a digest with a length is longer than any value that stands for itself
+        long_value = F.octet_length(value) > 64
+        return F.when(long_value, F.concat(F.sha2(value, 256), F.octet_length(value).cast("string"))).otherwise(value)
+
     long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        F.struct(F.lit(c).alias("column_name"), compared(F.col(c).cast("string")).alias("value"))
         for c in cols])).alias("cell")).select("cell.column_name", "cell.value")
     distinct = (long.where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"),

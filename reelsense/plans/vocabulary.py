@@ -26,15 +26,15 @@ def fit_vocabulary(corpus: DataFrame, order_key: str = "row_no", text: str = "te
                    vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """``(word, word_id, occurrences)`` for the ``vocab_size - 2`` top words plus ``<oov>``.
 
-    Word counts and first appearances aggregate partially per task; only the top words
-    are then sorted (a distributed top-k), and numbering runs on those bounded rows.
+    Word counts and first appearances aggregate partially per task, as numbers and so without
+    sorting tokens; only the top words are then sorted (a distributed top-k), and numbering runs
+    on those bounded rows. ``order_key`` is a whole number.
     """
     spark = corpus.sparkSession
     tokens = corpus.select(F.col(order_key).alias("_k"),
                            F.posexplode(tokenize(F.col(text))).alias("_pos", "word"))
-    stats = tokens.groupBy("word").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.min(F.struct(F.col("_k"), F.col("_pos"))).alias("_first"))
+    place = F.col("_k").cast("decimal(20,0)") * F.lit(1 << 31) + F.col("_pos")
+    stats = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.min(place).alias("_first"))
     order = [F.desc("occurrences"), F.asc("_first")]
     top = stats.orderBy(*order).limit(max(vocab_size - 2, 0))
     ranked = top.select("word", (F.row_number().over(Window.orderBy(*order)) + 1)

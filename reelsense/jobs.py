@@ -443,12 +443,13 @@ def classifier_training(spark: SparkSession, folder: str, out: str | None = None
 
 def sequence_classifier_training(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train a classifier that reads words in their order, save it and evaluate the saved one."""
-    vocab, train, valid = _training_parts(spark, folder)
+    vocab, *examples = _training_parts(spark, folder)
+    parts = {name: Q.with_counts(part) for name, part in zip(("train", "valid"), examples)}
     path = out or run_dir(spark, "sequence-classifier")
-    C.save_classifier(C.SavedClassifier(Q.fit_sequence_classifier(train), vocab, V.DEFAULT_MAX_LENGTH, V.DEFAULT_VOCAB_SIZE), path)
-    model, parts = C.load_classifier(spark, path).model, {"train": train, "valid": valid}
+    C.save_classifier(C.SavedClassifier(Q.fit_sequence_classifier(parts["train"]), vocab, V.DEFAULT_MAX_LENGTH, V.DEFAULT_VOCAB_SIZE), path)
+    model = C.load_classifier(spark, path).model
     effects = [Q.order_effect(model, part).select(F.lit(name).alias("split"), "order_effect") for name, part in parts.items()]
-    return C.evaluate(model, parts).join(reduce(DataFrame.unionByName, effects), "split")
+    return C.evaluate(Q.from_counts(model), parts).join(reduce(DataFrame.unionByName, effects), "split")
 
 
 def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer, VectorSlicer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, NGram, SQLTransformer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,23 @@ PASSES = 5
 REGULARIZATION = 0.1
 
 
-def _terms() -> SQLTransformer:
-    """Words and runs of words of a sequence; padding is no word."""
-    runs = [f"transform(slice(ids, 1, greatest(size(ids) - {n}, 0)), (x, i) -> concat_ws(' ', x, "
-            + ", ".join(f"element_at(ids, i + {k + 1})" for k in range(1, n + 1)) + "))" for n in (1, 2)]
-    # within the outer function, the ids are filtered once and not again for every word
-    terms = f"flatten(transform(array(filter(features, x -> x > 0)), ids -> concat(transform(ids, x -> string(x)), {', '.join(runs)})))"
-    return SQLTransformer(statement=f"SELECT *, {terms} AS _terms FROM __THIS__")
+def _counting() -> list:
+    """From a sequence to its hashed words and runs of words; padding is no word."""
+    words = SQLTransformer(statement="SELECT *, transform(filter(features, x -> x > 0), x -> string(x)) AS _words FROM __THIS__")
+    runs = [NGram(n=n, inputCol="_words", outputCol=f"_runs_of_{n}") for n in (2, 3)]
+    terms = SQLTransformer(statement="SELECT *, concat(_words, _runs_of_2, _runs_of_3) AS _terms FROM __THIS__")
+    return [words, *runs, terms, HashingTF(numFeatures=FEATURES, binary=True, inputCol="_terms", outputCol="_counts")]
+
+
+def with_counts(examples: DataFrame) -> DataFrame:
+    """Examples with their hashed terms, written once for training and evaluation."""
+    shared_dir(examples.sparkSession)
+    return PipelineModel(_counting()).transform(examples).select(*examples.columns, "_counts").checkpoint()
+
+
+def from_counts(model: PipelineModel) -> PipelineModel:
+    """The part of a fitted model that goes on from the terms of ``with_counts``."""
+    return PipelineModel(model.stages[len(_counting()):])
 
 
 def telling_features(counted: DataFrame) -> list[int]:
@@ -51,14 +62,18 @@ def telling_features(counted: DataFrame) -> list[int]:
 
 
 def fit_sequence_classifier(examples: DataFrame, passes: int = PASSES, reg: float = REGULARIZATION) -> PipelineModel:
-    """Fit on ``(features, label)`` rows, where ``features`` is a padded id sequence."""
-    shared_dir(examples.sparkSession)
-    counting = [_terms(), HashingTF(numFeatures=FEATURES, binary=True, inputCol="_terms", outputCol="_counts")]
-    counted = PipelineModel(counting).transform(examples).select("label", "_counts").checkpoint()
-    chosen = VectorSlicer(indices=telling_features(counted), inputCol="_counts", outputCol="_telling")
+    """Fit on ``(features, label)`` rows, where ``features`` is a padded id sequence.
+
+    Examples that come from ``with_counts`` are not hashed again.
+    """
+    counted = examples if "_counts" in examples.columns else with_counts(examples.select("features", "label"))
+    # All other features become zero. Unlike picking columns, this takes no longer when more features are telling.
+    kept = np.zeros(FEATURES)
+    kept[telling_features(counted)] = 1
+    chosen = ElementwiseProduct(scalingVec=Vectors.dense(kept), inputCol="_counts", outputCol="_telling")
     regression = LogisticRegression(featuresCol="_telling", maxIter=passes - 1, regParam=reg,
                                     probabilityCol="probability", predictionCol="_lr_prediction")
-    return PipelineModel([*counting, chosen, regression.fit(chosen.transform(counted))])
+    return PipelineModel([*_counting(), chosen, regression.fit(chosen.transform(counted))])
 
 
 def reversed_ids(features: Column) -> Column:
@@ -68,6 +83,6 @@ def reversed_ids(features: Column) -> Column:
 
 def order_effect(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """How much reading the texts backwards changes their negative probability, on average."""
-    there = C.predict(model, examples).withColumnsRenamed({"probability_negative": "_there", "features": "_features"})
+    there = C.predict(from_counts(model) if "_counts" in examples.columns else model, examples).withColumnsRenamed({"probability_negative": "_there", "features": "_features"})
     there = there.select("_there", reversed_ids(F.col("_features")).alias("features"))
     return C.predict(model, there).agg(F.avg(F.abs(F.col("probability_negative") - F.col("_there"))).alias("order_effect"))

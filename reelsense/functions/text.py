@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -46,22 +45,21 @@ def make_encoder(words: list[str], word_ids: list[int]):
     ``words`` and ``word_ids`` are the vocabulary, bounded by its ``vocab_size`` parameter,
     and travel with the function to every task. Each batch flattens its token lists,
     looks every token up in one vectorized hash probe and rebuilds the lists with the
-    original offsets, so there is no per-row Python and no shuffle. Tokens without a
-    vocabulary row map to the out-of-vocabulary id; an empty list stays empty.
+    original offsets, so there is no per-row Python and no shuffle. Tokens stay in Arrow's
+    memory and never become Python strings, which would take ten times as much. Tokens without
+    a vocabulary row map to the out-of-vocabulary id; an empty list stays empty.
     """
-    index = pd.Index(words)
-    ids = np.asarray(word_ids, dtype=np.int32)
+    known = pa.array(words, type=pa.string())
+    # the last entry is for unknown words
+    ids = np.asarray([*word_ids, OOV_ID], dtype=np.int32)
 
     @F.arrow_udf("array<int>")
     def encode(tokens: pa.Array) -> pa.Array:
         if isinstance(tokens, pa.ChunkedArray):
             tokens = tokens.combine_chunks()
-        flat = pc.list_flatten(tokens).to_numpy(zero_copy_only=False)
-        pos = index.get_indexer(flat) if len(flat) else np.empty(0, dtype=np.int64)
-        mapped = np.where(pos >= 0, ids[np.maximum(pos, 0)], OOV_ID).astype(np.int32)
+        pos = pc.fill_null(pc.index_in(pc.list_flatten(tokens), value_set=known), len(known))
         offsets = pc.subtract(tokens.offsets, tokens.offsets[0])
-        return pa.ListArray.from_arrays(offsets, pa.array(mapped, type=pa.int32()),
-                                        mask=tokens.is_null())
+        return pa.ListArray.from_arrays(offsets, pa.array(ids[pos.to_numpy()]), mask=tokens.is_null())
 
     return encode
 

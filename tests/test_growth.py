@@ -1,8 +1,12 @@
 """Costs that must not grow faster than the input."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct
 
+from reelsense.functions.text import make_encoder
 from reelsense.plans import classifier as C
 from reelsense.plans import sequence
 from reelsense.plans import vocabulary as V
@@ -19,3 +23,17 @@ def test_scoring_costs_the_same_with_many_telling_features(spark):
     whole, rest = (C.evaluate(m, {"all": counted.drop(*gone)}).first()
                    for m, gone in ((model, ["_counts"]), (sequence.from_counts(model), [])))
     assert whole == rest and whole["accuracy"] == 1.0
+
+
+def test_encoding_makes_no_python_strings(spark):
+    """A worker must not need many times the memory of its batch."""
+    encode = make_encoder(["a", "b"], [2, 3]).func
+    tokens = pa.array([["a", "c", "b"], None, [], ["b"]])
+    assert encode(tokens).to_pylist() == [[2, 1, 3], None, [], [3]]
+    assert encode(tokens.slice(3)).to_pylist() == [[3]]
+    batch = pa.array([[f"word{n}" for n in range(500)]] * 1000)
+    tracemalloc.start()
+    encode(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * 500_000

@@ -44,6 +44,30 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     return b.join(s, [key, "_salt"], how).drop("_salt")
 
 
+# Keys are told apart by this many bits of their hash; the bits take at most 2 MB.
+_KEY_BITS = 24
+_BITMAP_BITS = 15
+
+
+def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be in the only column of ``keys``, and those whose key surely is not.
+
+    Only the first need an exact join. The others stay where they are, which spares a shuffle of
+    wide rows when few of them have such a key. Every row is in one of both results.
+    """
+    def place(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(1 << _KEY_BITS))
+
+    at = place(F.col(keys.columns[0]))
+    bits = keys.groupBy(F.shiftright(at, _BITMAP_BITS).alias("_bitmap")).agg(
+        F.bitmap_construct_agg(at % (1 << _BITMAP_BITS)).alias("_bits"))
+    at = place(F.col(key))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at % (1 << _BITMAP_BITS), 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("_bitmap", F.shiftright(at, _BITMAP_BITS)).join(F.broadcast(bits), "_bitmap", "left")
+    found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(found).select(rows.columns), marked.where(~found).select(rows.columns)
+
+
 def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> DataFrame:
     """Rows of ``left`` whose ``left_col`` is NOT IN ``right.right_col``, with SQL semantics.
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsense.operators.joins import split_by_keys
 from reelsense.plans import classifier as C
 from reelsense.plans import quality, refresh, reports, warehouse
 from reelsense.session import shared_dir
@@ -125,16 +126,19 @@ def take_in(spark: SparkSession, raw: dict[str, DataFrame], clf: C.SavedClassifi
     touched = touched.union(film_changes.select(film_part(F.coalesce("film_id", "old_key"))))
     replaced = [r[0] for r in touched.distinct().collect()] if built else []
 
-    wanted = raw["reviews"].join(to_score, "id", "left_semi") if built else raw["reviews"]
+    wanted = split_by_keys(raw["reviews"], "id", to_score)[0].join(to_score, "id", "left_semi") if built else raw["reviews"]
     classes = C.classify_reviews(clf, wanted).withColumnRenamed("review_sentiment_class", "new_class")
     state = store.replace("review_state", reviews.where(F.col("review_id").isNotNull()).join(classes, "review_id", "left").select(
         "review_id", "text", "rows", "parts", F.coalesce("new_class", "old_review_sentiment_class").alias("review_sentiment_class"), "status"))
 
     rows = warehouse.dim_reviews(staged.reviews)
     if built:
-        new = state.where(F.col("status") == NEW).select("review_id", F.lit(True).alias("_new"))
-        in_replaced = film_part(F.col("film_id")).isin(replaced) if replaced else F.lit(False)
-        rows = rows.join(new, "review_id", "left").where(F.col("_new") | in_replaced).drop("_new")
+        # in parts that are built anew every row is wanted, in the others only new reviews
+        in_replaced = F.coalesce(film_part(F.col("film_id")).isin(replaced), F.lit(False)) if replaced else F.lit(False)
+        others = rows.where(~in_replaced)
+        new = state.where(F.col("status") == NEW).select("review_id")
+        added = split_by_keys(others, "review_id", new)[0].join(new, "review_id", "left_semi").select(rows.columns)
+        rows = rows.where(in_replaced).union(added) if len(replaced) < PARTS else rows
     if new_films or not built:
         store.replace("film_state", catalogue.where(F.col("film_id").isNotNull()).select("film_id", "films", "cast"))
         store.replace("dim_dates", warehouse.dim_dates(staged.movies))

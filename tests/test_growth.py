@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct
 
 from reelsense.functions.text import make_encoder
+from reelsense.operators.joins import split_by_keys
 from reelsense.plans import classifier as C
 from reelsense.plans import sequence
 from reelsense.plans import vocabulary as V
@@ -37,3 +38,13 @@ def test_encoding_makes_no_python_strings(spark):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 16 * 500_000
+
+
+def test_only_rows_that_may_match_are_joined(spark):
+    rows = spark.range(2000).selectExpr("if(id = 7, null, string(id)) AS id", "id AS n")
+    few = spark.createDataFrame([("3",), ("1999",), ("elsewhere",), (None,)], "id string")
+    maybe, others = split_by_keys(rows, "id", few)
+    assert {3, 7, 1999} <= {r["n"] for r in maybe.collect()}
+    assert maybe.count() < 10
+    assert maybe.union(others).exceptAll(rows).isEmpty() and maybe.count() + others.count() == 2000
+    assert split_by_keys(rows, "id", few.limit(0))[1].count() == 2000

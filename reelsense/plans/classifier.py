@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.functions.scalars import to_sentiment_class
+from reelsense.operators.joins import split_by_keys
 from reelsense.plans import vocabulary as V
 
 DEFAULT_PASSES = 5
@@ -192,14 +193,15 @@ def latest_versions(reviews: DataFrame, key: str = "id", text: str = "content",
     """One row per review id: the version with the latest ``version`` (NULL oldest), ties
     to the greatest text.
 
-    Repeated ids are found without their texts, so only the few texts that compete are sorted.
+    Repeated ids are found without their texts, so only the few texts that compete are moved and sorted.
     """
     times = reviews.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), F.max(version).alias("_latest"))
     repeated = times.where("_rows > 1")
     same = F.col(key).eqNullSafe(F.col("_key"))
-    once = reviews.join(repeated, same, "left_anti").select(key, text)
-    latest = reviews.join(repeated, same & F.col(version).eqNullSafe(F.col("_latest")), "left_semi")
-    return once.union(latest.groupBy(key).agg(F.max(text).alias(text))).hint("rebalance", key)
+    competing, alone = split_by_keys(reviews.select(key, text, version), key, repeated.select("_key"))
+    once = competing.join(repeated, same, "left_anti").select(key, text)
+    latest = competing.join(repeated, same & F.col(version).eqNullSafe(F.col("_latest")), "left_semi")
+    return alone.select(key, text).union(once).union(latest.groupBy(key).agg(F.max(text).alias(text)))
 
 
 def score_texts(clf: SavedClassifier, df: DataFrame, text: str) -> DataFrame:

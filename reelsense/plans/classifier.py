@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -74,7 +74,13 @@ def fit_classifier(examples: DataFrame, vocab_size: int = V.DEFAULT_VOCAB_SIZE,
     """Fit the bag-of-ids logistic regression on ``(features, label)`` rows."""
     lr = LogisticRegression(featuresCol="_bag", labelCol="label", maxIter=passes, regParam=reg,
                             probabilityCol="probability", predictionCol="_lr_prediction")
-    return Pipeline(stages=_feature_stages(vocab_size) + [lr]).fit(examples)
+    features = _feature_stages(vocab_size)
+    # the fit reads its rows more than once
+    bags = PipelineModel(features).transform(examples).select("_bag", "label").persist()
+    try:
+        return PipelineModel([*features, lr.fit(bags)])
+    finally:
+        bags.unpersist()
 
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -144,9 +150,11 @@ def cross_validate(corpus: DataFrame, folds: int = 5, fit: Callable[[DataFrame],
     examples, by default ``fit_classifier``. Folds without rows are left out.
     """
     dealt = in_folds(corpus, folds).checkpoint()
-    parts = []
+    # words are counted once for all folds
+    counts, parts = V.word_counts(dealt, by=("fold",)).checkpoint(), []
     for fold in sorted(r["fold"] for r in dealt.select("fold").distinct().collect()):
-        vocab = V.fit_vocabulary(dealt.where(F.col("fold") != fold)).checkpoint()
+        others = counts.where(F.col("fold") != fold).groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.min("_first").alias("_first"))
+        vocab = V.top_words(others).checkpoint()
         examples = training_examples(dealt, vocab, key_cols=["row_no", "fold"]).checkpoint()
         model = (fit or fit_classifier)(examples.where(F.col("fold") != fold).drop("fold"))
         measured = evaluate(model, {"valid": examples.where(F.col("fold") == fold)})

@@ -30,18 +30,25 @@ def fit_vocabulary(corpus: DataFrame, order_key: str = "row_no", text: str = "te
     sorting tokens; only the top words are then sorted (a distributed top-k), and numbering runs
     on those bounded rows. ``order_key`` is a whole number.
     """
-    spark = corpus.sparkSession
-    tokens = corpus.select(F.col(order_key).alias("_k"),
-                           F.posexplode(tokenize(F.col(text))).alias("_pos", "word"))
+    return top_words(word_counts(corpus, order_key, text), vocab_size)
+
+
+def word_counts(corpus: DataFrame, order_key: str = "row_no", text: str = "text", by: tuple[str, ...] = ()) -> DataFrame:
+    """Occurrences and first place of every word, apart for each value of the columns ``by``."""
+    tokens = corpus.select(*by, F.col(order_key).alias("_k"), F.posexplode(tokenize(F.col(text))).alias("_pos", "word"))
     place = F.col("_k").cast("decimal(20,0)") * F.lit(1 << 31) + F.col("_pos")
-    stats = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.min(place).alias("_first"))
+    return tokens.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("occurrences"), F.min(place).alias("_first"))
+
+
+def top_words(counts: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """The vocabulary that ``word_counts`` of a corpus give."""
     order = [F.desc("occurrences"), F.asc("_first")]
-    top = stats.orderBy(*order).limit(max(vocab_size - 2, 0))
+    top = counts.orderBy(*order).limit(max(vocab_size - 2, 0))
     ranked = top.select("word", (F.row_number().over(Window.orderBy(*order)) + 1)
                         .cast("int").alias("word_id"),
                         F.col("occurrences").cast("bigint"))
-    oov = spark.createDataFrame([(OOV_TOKEN, OOV_ID, None)],
-                                "word string, word_id int, occurrences bigint")
+    oov = counts.sparkSession.createDataFrame([(OOV_TOKEN, OOV_ID, None)],
+                                              "word string, word_id int, occurrences bigint")
     return ranked.unionByName(oov)
 
 

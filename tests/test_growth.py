@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct
+from pyspark.sql import functions as F
 
 from reelsense.functions.text import make_encoder
 from reelsense.operators.joins import split_by_keys
@@ -48,3 +49,11 @@ def test_only_rows_that_may_match_are_joined(spark):
     assert maybe.count() < 10
     assert maybe.union(others).exceptAll(rows).isEmpty() and maybe.count() + others.count() == 2000
     assert split_by_keys(rows, "id", few.limit(0))[1].count() == 2000
+
+
+def test_words_counted_by_fold_give_the_vocabulary_of_the_others(spark):
+    rows = [(n, f"w{n % 5} w{n % 3} W{n % 11}", n % 3) for n in range(50)]
+    corpus = spark.createDataFrame(rows, "row_no long, text string, fold int")
+    counts = V.word_counts(corpus, by=("fold",)).where("fold <> 1")
+    merged = counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.min("_first").alias("_first"))
+    assert V.top_words(merged, 9).collect() == V.fit_vocabulary(corpus.where("fold <> 1"), vocab_size=9).collect()

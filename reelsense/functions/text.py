@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,9 +29,11 @@ def tokenize(text: Column) -> Column:
 
 
 def last_tokens(tokens: Column, max_length: int) -> Column:
-    """The last ``max_length`` entries of an array (all of it when shorter)."""
-    n = F.size(tokens)
-    return F.slice(tokens, F.greatest(n - F.lit(max_length) + 1, F.lit(1)), max_length)
+    """The last ``max_length`` entries of an array (all of it when shorter).
+
+    ``tokens`` stands here once only, as Spark may compute it anew each time that it is named.
+    """
+    return F.reverse(F.slice(F.reverse(tokens), 1, max_length))
 
 
 def pad_sequence(ids: Column, max_length: int) -> Column:
@@ -39,8 +44,28 @@ def pad_sequence(ids: Column, max_length: int) -> Column:
     return F.concat(kept, pad).cast("array<int>")
 
 
+def fits_plan(words: list[str]) -> bool:
+    """True when a vocabulary is small enough to be a constant of the query, as ``look_up`` needs it."""
+    return len(words) <= 20_000 and max(map(len, words), default=0) <= 1000
+
+
+def look_up(tokens: Column, words: list[str], word_ids: list[int]) -> Column:
+    """The id array of a token array, unknown words as the out-of-vocabulary id.
+
+    The vocabulary is a constant array of small maps, and a word's checksum tells its map. So
+    tokens stay inside Spark: executors start no Python workers and hold no batches for them.
+    """
+    size = 2 * len(words) + 1
+    maps: list[dict[str, int]] = [{} for _ in range(size)]
+    for word, word_id in zip(words, word_ids):
+        maps[zlib.crc32(word.encode()) % size][word] = word_id
+    known = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>", {"mode": "FAILFAST"})
+    return F.transform(tokens, lambda word: F.coalesce(
+        F.try_element_at(F.get(known, (F.crc32(word) % size).cast("int")), word), F.lit(OOV_ID)))
+
+
 def make_encoder(words: list[str], word_ids: list[int]):
-    """An Arrow-batched column function mapping token arrays to id arrays.
+    """An Arrow-batched column function mapping token arrays to id arrays, for any vocabulary.
 
     ``words`` and ``word_ids`` are the vocabulary, bounded by its ``vocab_size`` parameter,
     and travel with the function to every task. Each batch flattens its token lists,

@@ -181,7 +181,7 @@ def save_classifier(clf: SavedClassifier, path: str, history: DataFrame | None =
     clf.model.write().overwrite().save(f"{path}/model")
     clf.vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
     params = json.dumps({"max_length": clf.max_length, "vocab_size": clf.vocab_size})
-    spark.createDataFrame([(params,)], "params string").coalesce(1) \
+    spark.range(0, 1, 1, 1).select(F.lit(params).alias("params")) \
         .write.mode("overwrite").text(f"{path}/params")
     if history is not None:
         history.write.mode("overwrite").parquet(f"{path}/history")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsense.functions.text import (OOV_ID, OOV_TOKEN, last_tokens, make_decoder,
+from reelsense.functions.text import (OOV_ID, OOV_TOKEN, fits_plan, last_tokens, look_up, make_decoder,
                                       make_encoder, pad_sequence, tokenize)
 
 DEFAULT_VOCAB_SIZE = 10_000
@@ -47,8 +47,8 @@ def top_words(counts: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFr
     ranked = top.select("word", (F.row_number().over(Window.orderBy(*order)) + 1)
                         .cast("int").alias("word_id"),
                         F.col("occurrences").cast("bigint"))
-    oov = counts.sparkSession.createDataFrame([(OOV_TOKEN, OOV_ID, None)],
-                                              "word string, word_id int, occurrences bigint")
+    oov = counts.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(OOV_TOKEN).alias("word"), F.lit(OOV_ID).alias("word_id"), F.lit(None).cast("bigint").alias("occurrences"))
     return ranked.unionByName(oov)
 
 
@@ -66,10 +66,14 @@ def vocabulary_lists(vocab: DataFrame, vocab_size: int) -> tuple[list[str], list
 
 def encode(df: DataFrame, tokens: str, vocab: DataFrame, vocab_size: int,
            out: str = "ids") -> DataFrame:
-    """Add ``out``: the token ids in token order, unknown words as the out-of-vocabulary id."""
+    """Add ``out``: the token ids in token order, unknown words as the out-of-vocabulary id.
+
+    Only a vocabulary that is too large for the query plan is looked up in Python workers.
+    """
     words, ids = vocabulary_lists(vocab, vocab_size)
-    encoder = make_encoder(words, ids)
-    return df.withColumn(out, encoder(F.col(tokens)))
+    if fits_plan(words):
+        return df.withColumn(out, look_up(F.col(tokens), words, ids))
+    return df.withColumn(out, make_encoder(words, ids)(F.col(tokens)))
 
 
 def decode(df: DataFrame, ids: str, vocab: DataFrame, vocab_size: int,

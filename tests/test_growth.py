@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import functions as F
 
-from reelsense.functions.text import make_encoder
+from reelsense.functions.text import look_up, make_encoder
 from reelsense.operators.joins import split_by_keys
 from reelsense.plans import classifier as C
 from reelsense.plans import sequence
@@ -41,6 +41,30 @@ def test_encoding_makes_no_python_strings(spark):
     assert peak < 16 * 500_000
 
 
+def test_encoding_starts_no_python_workers(spark, monkeypatch):
+    """Executors must need no memory for Python, however many texts they encode."""
+    rows = [(1, "Good \u00e9t\u00e9 good \U0001f600 it's"), (2, None), (3, ""), (4, "w" * 2000 + " rare \u00e9t\u00e9 good"), (5, "a\\b \r nul\x00 good")]
+    texts = spark.createDataFrame(rows, "row_no long, text string").coalesce(1).checkpoint()
+    vocab = V.fit_vocabulary(texts.where("row_no <> 4")).checkpoint()
+    inside = V.encode_texts(texts, "text", vocab, 50, 3)
+    assert "Python" not in inside._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(V, "fits_plan", lambda words: False)
+    outside = V.encode_texts(texts, "text", vocab, 50, 3)
+    assert "Python" in outside._jdf.queryExecution().executedPlan().toString()
+    ids = {r["row_no"]: r["ids"] for r in inside.collect()}
+    assert ids == {r["row_no"]: r["ids"] for r in outside.collect()}
+    assert ids[2] == ids[3] == [] and ids[4][0] == 1 and ids[4][2] == 2
+    monkeypatch.undo()
+    assert V.fits_plan(["w"] * 20_000) and not V.fits_plan(["w"] * 20_001) and not V.fits_plan(["w" * 1001])
+
+
+def test_vocabulary_at_the_plan_limit_is_found_whole(spark):
+    words = [f"w{n}" for n in range(20_000)]
+    tokens = spark.range(20_010).select(F.array(F.format_string("w%d", "id")).alias("tokens"), "id")
+    found = tokens.select("id", look_up(F.col("tokens"), words, list(range(2, 20_002)))[0].alias("word_id"))
+    assert found.where("word_id <> if(id < 20000, id + 2, 1)").isEmpty()
+
+
 def test_only_rows_that_may_match_are_joined(spark):
     rows = spark.range(2000).selectExpr("if(id = 7, null, string(id)) AS id", "id AS n")
     few = spark.createDataFrame([("3",), ("1999",), ("elsewhere",), (None,)], "id string")
